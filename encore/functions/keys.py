@@ -8,9 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    """Join condition on ``keys`` where a NULL key part equals a NULL key part."""
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
+def null_safe_semi_or_anti(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """``left_semi`` or ``left_anti`` join on ``keys`` where NULL key parts match each other.
+
+    The right side's keys are renamed first, so the condition stays unambiguous even when
+    both sides descend from the same table.  NULL-safe equality is still an equi-join key
+    for Spark, so the join hashes or sorts on the keys.
+    """
+    r = right.select([F.col(k).alias(f"_right_{k}") for k in keys]).distinct()
+    cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_right_{k}")) for k in keys])
+    return left.join(r, cond, how)
 
 
 def key_text(*cols: str) -> Column:

@@ -80,3 +80,36 @@ def quarantine_invalid_plays(plays: DataFrame, tracks: DataFrame, listeners: Dat
         "play_id", "userid", "trackid", "date", "playcount", "reason"
     )
     return clean, bad
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the source tables registered as views under their names).
+
+DEDUPE_PLAYS_SQL = """
+SELECT play_id, max(userid) AS userid, max(trackid) AS trackid, max(date) AS date,
+       max(playcount) AS playcount, min(received_at) AS received_at
+FROM plays GROUP BY play_id
+"""
+
+LATE_PLAY_SUMMARY_SQL = """
+WITH first AS (SELECT play_id, max(date) AS date, min(received_at) AS received_at FROM plays GROUP BY play_id),
+d AS (SELECT date, CAST(CAST(timezone('UTC', received_at) AS DATE) - date AS INTEGER) AS delay FROM first)
+SELECT CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+       COUNT(*) AS plays, COUNT(*) FILTER (WHERE delay >= 2) AS late_plays,
+       CAST(max(delay) AS INTEGER) AS max_delay_days
+FROM d GROUP BY 1, 2
+"""
+
+QUARANTINE_INVALID_PLAYS_SQL = """
+WITH first AS (
+  SELECT play_id, max(userid) AS userid, max(trackid) AS trackid, max(date) AS date, max(playcount) AS playcount
+  FROM plays GROUP BY play_id),
+j AS (
+  SELECT f.*, CASE
+    WHEN f.trackid NOT IN (SELECT trackid FROM tracks) THEN 'unknown_track'
+    WHEN f.userid NOT IN (SELECT userid FROM listeners) THEN 'unknown_user'
+    WHEN f.playcount IS NULL THEN 'null_playcount'
+    WHEN f.playcount <= 0 THEN 'zero_playcount' END AS reason
+  FROM first f)
+SELECT play_id, userid, trackid, date, playcount, reason FROM j WHERE reason IS NOT NULL
+"""

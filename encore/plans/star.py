@@ -106,12 +106,6 @@ def subscription_term(spark: SparkSession, folder: str, as_of=dims.DEFAULT_AS_OF
     return facts.subscription_term(SourceTables(spark, folder)["payments"], as_of)
 
 
-def dedupe_plays(spark: SparkSession, folder: str) -> DataFrame:
-    from encore.operators.plays import dedupe_plays as dedupe
-
-    return dedupe(SourceTables(spark, folder)["plays"])
-
-
 def dim_user(spark: SparkSession, folder: str) -> DataFrame:
     return Star(spark, folder).dim_user
 
