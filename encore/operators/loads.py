@@ -32,7 +32,7 @@ def _convert(text: Column, to: T.DataType) -> Column:
     if isinstance(to, T.StringType):
         return text
     if isinstance(to, T.DateType):
-        return F.try_to_date(text, F.lit("yyyy-MM-dd"))
+        return F.try_to_date(text, "yyyy-MM-dd")
     return text.try_cast(to)
 
 

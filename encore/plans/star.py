@@ -17,10 +17,20 @@ from encore.sources.tables import SourceTables
 
 
 class Star:
-    def __init__(self, spark: SparkSession, folder: str, as_of=dims.DEFAULT_AS_OF, sources: SourceTables | None = None):
+    """Every warehouse table of one set of sources, as lazy DataFrames.
+
+    ``origin`` fixes the day whose ``dateid`` is 1; by default the first calendar day.
+    A warehouse that already holds a calendar passes its origin so ids stay stable.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str | None, as_of=dims.DEFAULT_AS_OF,
+        sources: SourceTables | None = None, origin=None,
+    ):
         self.spark = spark
         self.src = sources or SourceTables(spark, folder)
         self.as_of = as_of
+        self.origin = origin
 
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
@@ -53,7 +63,7 @@ class Star:
 
     @cached_property
     def dim_time(self) -> DataFrame:
-        return dims.dim_time(self.calendar_bounds)
+        return dims.dim_time(self.calendar_bounds, self.origin)
 
     @cached_property
     def dim_plan(self) -> DataFrame:

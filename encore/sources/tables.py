@@ -25,12 +25,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class SourceTables:
-    """Lazy, cached readers for the tables of one folder: ``tables["plays"]``."""
+    """Lazy, cached readers for the tables of one folder: ``tables["plays"]``.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    ``given`` supplies DataFrames that stand in for some tables (a snapshot, a filtered
+    feed); the rest are read from ``folder``.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str | None, given: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.folder = folder
-        self._cache: dict[str, DataFrame] = {}
+        self._cache: dict[str, DataFrame] = dict(given or {})
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
