@@ -144,7 +144,7 @@ def apply_like_requests(
     removed_pairs = reqs.where(
         (F.col("action") == "remove_like") & F.col("u").isNotNull() & F.col("t").isNotNull()
     ).select(F.col("u").alias("userid"), F.col("t").alias("trackid")).distinct()
-    kept = likes.join(removed_pairs, ["userid", "trackid"], "left_anti")
+    kept = likes.join(removed_pairs, ["userid", "trackid"], "left_anti").select(*likes.columns)
     inserted = decided.where((F.col("outcome") == "inserted") & F.col("next_remove").isNull()).select(
         F.col("likeid"), F.col("u").alias("userid"), F.col("t").alias("trackid")
     )
@@ -513,8 +513,10 @@ def apply_catalog_requests(
     )
 
     new_artist_rows = new_artists.where(F.col("outcome") == "inserted").select("artistid", "name", "genre")
-    final_artists = artists.unionByName(new_artist_rows).join(artist_death, "artistid", "left_anti")
-    final_albums = albums.unionByName(created.select(*albums.columns)).join(album_death, "albumid", "left_anti")
+    final_artists = artists.unionByName(new_artist_rows).join(artist_death, "artistid", "left_anti").select(*artists.columns)
+    final_albums = (
+        albums.unionByName(created.select(*albums.columns)).join(album_death, "albumid", "left_anti").select(*albums.columns)
+    )
     last = _last_update(
         asg.where(F.col("outcome") == "updated").select(F.col("track_id").alias("trackid"), F.col("album_id").alias("albumid"), "request_seq"),
         "trackid", "albumid",

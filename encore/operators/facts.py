@@ -75,15 +75,16 @@ def fact_subscription(
 
 
 def distinct_plays(plays: DataFrame) -> DataFrame:
-    """One row per play_id.  Copies agree on every column except ``received_at``.
+    """One row per play_id, with the values of its first arrival.
 
-    Grouping on play_id spreads rows uniformly whatever the user or track skew.
+    Copies of a play are promised to agree apart from ``received_at``; should a
+    redelivery differ, the earliest delivery decides.  ``min_by`` is a partial
+    aggregate and grouping on play_id spreads rows uniformly whatever the user or
+    track skew.
     """
-    return plays.groupBy("play_id").agg(
-        F.max("userid").alias("userid"),
-        F.max("trackid").alias("trackid"),
-        F.max("date").alias("date"),
-        F.max("playcount").alias("playcount"),
+    first = F.min_by(F.struct("userid", "trackid", "date", "playcount"), F.col("received_at"))
+    return plays.groupBy("play_id").agg(first.alias("p")).select(
+        "play_id", "p.userid", "p.trackid", "p.date", "p.playcount"
     )
 
 
@@ -128,7 +129,11 @@ def fact_play(plays: DataFrame, tracks: DataFrame, history: DataFrame, calendar:
     The version is the user's latest payment day on or before the play date, expired or
     not; NULL for plays before a user's first payment and for unknown users.
     """
-    daily = daily_plays(plays, tracks)
+    return fact_play_from_daily(daily_plays(plays, tracks), history, calendar)
+
+
+def fact_play_from_daily(daily: DataFrame, history: DataFrame, calendar: DataFrame) -> DataFrame:
+    """fact_play from daily plays (userid, trackid, date, playcount, listeningtime)."""
     lookup = version_in_force(daily.select("userid", "date").distinct(), history)
     days = calendar.select("dateid", "date")
     return (
@@ -165,7 +170,8 @@ WHERE p.date IS NOT NULL
 DAILY_PLAYS_SQL = f"""
 SELECT d.userid, d.trackid, d.date, SUM(coalesce(d.playcount, 0))::BIGINT AS playcount,
        SUM(coalesce(d.playcount, 0))::BIGINT * any_value(t.secs) AS listeningtime
-FROM (SELECT DISTINCT play_id, userid, trackid, date, playcount FROM plays) d
+FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY play_id ORDER BY received_at) AS rn
+      FROM plays) WHERE rn = 1) d
 JOIN (SELECT trackid, {DURATION_SECONDS_SQL} AS secs FROM tracks) t ON t.trackid = d.trackid
 GROUP BY d.userid, d.trackid, d.date
 """

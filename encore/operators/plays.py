@@ -19,14 +19,13 @@ LATE_AFTER_DAYS = 2
 
 
 def dedupe_plays(plays: DataFrame) -> DataFrame:
-    """One row per play_id, keeping the first arrival.  Running it twice changes nothing."""
-    return plays.groupBy("play_id").agg(
-        F.max("userid").alias("userid"),
-        F.max("trackid").alias("trackid"),
-        F.max("date").alias("date"),
-        F.max("playcount").alias("playcount"),
-        F.min("received_at").alias("received_at"),
-    )
+    """One row per play_id, keeping the first arrival.  Running it twice changes nothing.
+
+    Copies agree apart from ``received_at``; should a redelivery differ, the earliest
+    delivery's values are kept.
+    """
+    first = F.min_by(F.struct(*PLAY_COLUMNS[1:]), F.col("received_at"))
+    return plays.groupBy("play_id").agg(first.alias("p")).select("play_id", *[f"p.{c}" for c in PLAY_COLUMNS[1:]])
 
 
 def utc_date(ts: Column) -> Column:
@@ -85,14 +84,15 @@ def quarantine_invalid_plays(plays: DataFrame, tracks: DataFrame, listeners: Dat
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB, over the source tables registered as views under their names).
 
-DEDUPE_PLAYS_SQL = """
-SELECT play_id, max(userid) AS userid, max(trackid) AS trackid, max(date) AS date,
-       max(playcount) AS playcount, min(received_at) AS received_at
-FROM plays GROUP BY play_id
+FIRST_ARRIVALS_SQL = """
+SELECT play_id, userid, trackid, date, playcount, received_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY play_id ORDER BY received_at) AS rn FROM plays) WHERE rn = 1
 """
 
-LATE_PLAY_SUMMARY_SQL = """
-WITH first AS (SELECT play_id, max(date) AS date, min(received_at) AS received_at FROM plays GROUP BY play_id),
+DEDUPE_PLAYS_SQL = FIRST_ARRIVALS_SQL
+
+LATE_PLAY_SUMMARY_SQL = f"""
+WITH first AS ({FIRST_ARRIVALS_SQL}),
 d AS (SELECT date, CAST(CAST(timezone('UTC', received_at) AS DATE) - date AS INTEGER) AS delay FROM first)
 SELECT CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
        COUNT(*) AS plays, COUNT(*) FILTER (WHERE delay >= 2) AS late_plays,
@@ -100,10 +100,8 @@ SELECT CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS mont
 FROM d GROUP BY 1, 2
 """
 
-QUARANTINE_INVALID_PLAYS_SQL = """
-WITH first AS (
-  SELECT play_id, max(userid) AS userid, max(trackid) AS trackid, max(date) AS date, max(playcount) AS playcount
-  FROM plays GROUP BY play_id),
+QUARANTINE_INVALID_PLAYS_SQL = f"""
+WITH first AS ({FIRST_ARRIVALS_SQL}),
 j AS (
   SELECT f.*, CASE
     WHEN f.trackid NOT IN (SELECT trackid FROM tracks) THEN 'unknown_track'

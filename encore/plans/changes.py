@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 from encore.operators import changes
 from encore.operators.dimensions import DEFAULT_AS_OF
 from encore.sources import store
-from encore.sources.tables import SourceTables
+from encore.schemas import SOURCES
+from encore.sources.tables import SourceTables, conform
 
 
 def write_version(spark: SparkSession, root: str, tables: dict[str, DataFrame], outcomes: DataFrame) -> str:
     """Write new table versions and outcomes as one committed version; return its folder."""
     name, folder = store.new_version(root)
     for table, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{folder}/{table}")
+        conform(df, SOURCES[table]).write.mode("errorifexists").parquet(f"{folder}/{table}")
     outcomes.write.mode("errorifexists").parquet(f"{folder}/outcomes")
     store.commit_version(spark, root, name)
     return folder
