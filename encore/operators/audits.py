@@ -132,7 +132,8 @@ def audit_warehouse_keys(warehouse: dict[str, DataFrame]) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB, over the source tables registered as views under their names).
+# The same results stated in SQL for DuckDB, over the source tables registered as views
+# under their names; the tests compare each Spark result with its statement.
 
 AUDIT_PRIMARY_KEYS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, CAST({k} AS BIGINT) AS key_value, COUNT(*) AS occurrences "

@@ -28,10 +28,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.operators.dimensions import DEFAULT_AS_OF, as_date
+from encore.operators.scan import running
 
 NAME_LIMIT = 255
 METHOD_LIMIT = 50
@@ -85,8 +86,9 @@ def apply_like_requests(
     the stored count while no earlier request removed the pair; after a removal, 1 if a
     non-rejected add came later, else 0.  An add is 'exists' when that count is positive,
     otherwise 'rejected' for an unknown user or track, otherwise 'inserted'.  A remove
-    deletes what it sees.  These are running maxima over the pair's requests only, so
-    the window holds requests, never stored likes.  A request with a NULL id never
+    deletes what it sees.  These are running maxima over the pair's requests only (never
+    stored likes), computed in two levels (``scan.running``) so that a pair holding most
+    of the requests is still spread over many tasks.  A request with a NULL id never
     matches anything: its add inserts unless rejected, its remove finds nothing.
     """
     base = max_id(likes, "likeid") if base_id is None else base_id
@@ -104,12 +106,14 @@ def apply_like_requests(
         .agg(F.count(F.lit(1)).alias("c0"))
     )
     paired = checked.where(F.col("u").isNotNull() & F.col("t").isNotNull()).join(stored, ["u", "t"], "left")
-    pair = Window.partitionBy("u", "t").orderBy("request_seq")
-    before = pair.rowsBetween(Window.unboundedPreceding, -1)
-    after = pair.rowsBetween(1, Window.unboundedFollowing)
-    last_remove = F.max(F.when(is_remove, F.col("request_seq"))).over(before)
-    last_add = F.max(F.when(is_add & ~F.col("rejected"), F.col("request_seq"))).over(before)
-    next_remove = F.min(F.when(is_remove, F.col("request_seq"))).over(after)
+    pair = ["u", "t"]
+    paired = running(paired, pair, "request_seq", F.when(is_remove, F.col("request_seq")), "max", "last_remove", False)
+    paired = running(
+        paired, pair, "request_seq", F.when(is_add & ~F.col("rejected"), F.col("request_seq")), "max", "last_add", False
+    )
+    paired = running(
+        paired, pair, "request_seq", F.when(is_remove, F.col("request_seq")), "min", "next_remove", False, following=True
+    )
     seen = (
         F.when(F.col("last_remove").isNotNull(), F.when(F.col("last_add") > F.col("last_remove"), 1).otherwise(0))
         .when(F.coalesce(F.col("c0"), F.lit(0)) > 0, F.col("c0"))
@@ -117,12 +121,7 @@ def apply_like_requests(
         .otherwise(0)
         .cast("long")
     )
-    paired = (
-        paired.withColumn("last_remove", last_remove)
-        .withColumn("last_add", last_add)
-        .withColumn("next_remove", next_remove)
-        .withColumn("seen", seen)
-    )
+    paired = paired.withColumn("seen", seen)
     unpaired = checked.where(F.col("u").isNull() | F.col("t").isNull()).select(
         *checked.columns, F.lit(0).cast("long").alias("seen"), F.lit(None).cast("long").alias("next_remove")
     )
@@ -323,10 +322,9 @@ def _first_clear_delete(events: DataFrame, key: str, base: DataFrame, births: Da
     unreferenced.  ``events`` holds reference deltas (delta, is_del = 0) and delete
     requests (delta 0, is_del = 1) by ``request_seq``; the running sum of deltas over the
     entity's own events, plus its stored reference count, is the count a delete sees."""
-    order = Window.partitionBy(key).orderBy("request_seq").rowsBetween(Window.unboundedPreceding, 0)
-    running = events.withColumn("moved", F.sum("delta").over(order)).where(F.col("is_del") == 1)
+    deletes = running(events, [key], "request_seq", F.col("delta"), "sum", "moved").where(F.col("is_del") == 1)
     seen = (
-        running.join(base, key, "left")
+        deletes.join(base, key, "left")
         .join(births, key, "left")
         .withColumn("refs", F.coalesce(F.col("base"), F.lit(0)) + F.col("moved"))
     )
@@ -353,7 +351,8 @@ def apply_catalog_requests(
     for tracks to move away, a move needs a live album), so they are resolved as a fixed
     point over the unknown *death* of every album and artist (the seq of the delete that
     removes it).  Given the deaths of the previous round, every create and move outcome
-    follows by joins; the moves give per-album reference deltas, whose running sum tells
+    follows by joins; the moves give per-album reference deltas, whose running sum (in
+    two levels, see ``scan.running``, so a hot album does not sit in one task) tells
     each delete request how many tracks still point at its album; the first delete that
     finds its album alive and unreferenced is its death.  Artists follow the same way
     from album creations and deaths.  Each outcome depends only on earlier requests, so
@@ -448,10 +447,12 @@ def apply_catalog_requests(
             raise RuntimeError(f"catalogue requests did not settle within {MAX_ROUNDS} rounds")
         ca, created, album_births, asg = resolve(album_death, artist_death)
         moves = asg.where(F.col("outcome") == "updated")
-        track_order = Window.partitionBy("track_id").orderBy("request_seq")
-        moves = moves.withColumn(
-            "prev",
-            F.when(F.row_number().over(track_order) == 1, F.col("orig_album")).otherwise(F.lag("album_id").over(track_order)),
+        moves = running(moves, ["track_id"], "request_seq", F.col("request_seq"), "max", "prev_seq", False)
+        earlier = moves.select(
+            "track_id", F.col("request_seq").alias("prev_seq"), F.col("album_id").alias("prev_album")
+        )
+        moves = moves.join(earlier, ["track_id", "prev_seq"], "left").withColumn(
+            "prev", F.when(F.col("prev_seq").isNull(), F.col("orig_album")).otherwise(F.col("prev_album"))
         )
         album_events = (
             moves.where(F.col("prev").isNotNull()).select(

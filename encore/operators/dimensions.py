@@ -39,20 +39,28 @@ def first_payment_date(payments: DataFrame) -> DataFrame:
     )
 
 
-def latest_payment(payments: DataFrame) -> DataFrame:
-    """The single latest payment of every paying user: greatest date, then greatest id.
-
-    All columns come from that one row.  ``max_by`` is a partial (map-side) aggregate, so a
-    user with a very large number of payments does not gather them in one task.
+def latest_payment(payments: DataFrame, pick: str = "latest") -> DataFrame:
+    """The latest payment of every paying user.
+
+    ``pick="latest"`` takes one whole row: greatest date, then greatest id.
+    ``pick="last_row"`` keeps the older spreadsheet rule instead: the greatest date, but
+    amount and plan of the payment with the greatest id, which may be another row.
+    ``max_by`` is a partial (map-side) aggregate, so a user with a very large number of
+    payments does not gather them in one task.
     """
+    dated = dated_payments(payments).groupBy(F.col("user_id").alias("userid"))
+    if pick == "last_row":
+        return dated.agg(
+            F.max("payment_id").alias("payment_id"),
+            F.max("date").alias("date"),
+            F.max_by("amount", "payment_id").alias("amount"),
+            F.max_by("subscription_plan_id", "payment_id").alias("subscription_plan_id"),
+        )
+    if pick != "latest":
+        raise ValueError(f"pick must be 'latest' or 'last_row', not {pick!r}")
     row = F.struct("payment_id", "date", "amount", "subscription_plan_id")
     latest = F.max_by(row, F.struct("date", "payment_id"))
-    return (
-        dated_payments(payments)
-        .groupBy(F.col("user_id").alias("userid"))
-        .agg(latest.alias("p"))
-        .select("userid", "p.payment_id", "p.date", "p.amount", "p.subscription_plan_id")
-    )
+    return dated.agg(latest.alias("p")).select("userid", "p.payment_id", "p.date", "p.amount", "p.subscription_plan_id")
 
 
 def plan_prices(plans: DataFrame) -> DataFrame:
@@ -87,12 +95,15 @@ def _versions(listeners: DataFrame, coverage: DataFrame, as_of) -> DataFrame:
     )
 
 
-def dim_user(listeners: DataFrame, payments: DataFrame, plans: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def dim_user(
+    listeners: DataFrame, payments: DataFrame, plans: DataFrame, as_of=DEFAULT_AS_OF, pick: str = "latest"
+) -> DataFrame:
     """One row per listener with the coverage bought by their latest dated payment.
 
     Listeners who never paid keep NULL dates and are not current.  No password is output.
+    ``pick`` chooses how the latest payment is taken (see ``latest_payment``).
     """
-    latest = latest_payment(payments)
+    latest = latest_payment(payments, pick)
     prices = plan_prices(plans)
     cov = latest.join(prices, latest["subscription_plan_id"] == prices["plan_id"], "left").select(
         "userid",
@@ -105,18 +116,22 @@ def dim_user(listeners: DataFrame, payments: DataFrame, plans: DataFrame, as_of=
 def day_versions(payments: DataFrame, plans: DataFrame) -> DataFrame:
     """One (userid, startdate, enddate) per payer and payment day.
 
-    The day's payment with the greatest id decides the coverage end.
+    The day's payment with the greatest id decides the coverage end; ids are unique, so
+    the two ``max_by`` columns come from that one payment, and their fixed-width
+    buffers let Spark use a hash aggregate with a map-side partial step.
     """
-    last_of_day = F.max_by(F.struct("amount", "subscription_plan_id"), F.col("payment_id"))
     days = (
         dated_payments(payments)
         .groupBy(F.col("user_id").alias("userid"), F.col("date").alias("startdate"))
-        .agg(last_of_day.alias("p"))
+        .agg(
+            F.max_by("amount", "payment_id").alias("amount"),
+            F.max_by("subscription_plan_id", "payment_id").alias("plan"),
+        )
     )
     prices = plan_prices(plans)
-    return days.join(prices, days["p.subscription_plan_id"] == prices["plan_id"], "left").select(
+    return days.join(prices, days["plan"] == prices["plan_id"], "left").select(
         "userid", "startdate",
-        coverage_end(F.col("startdate"), F.col("p.amount"), F.col("plan_price")).alias("enddate"),
+        coverage_end(F.col("startdate"), F.col("amount"), F.col("plan_price")).alias("enddate"),
     )
 
 
@@ -185,8 +200,9 @@ def dim_plan(plans: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB, over the source tables registered as views under their names).
-# Each states what the matching builder returns, independently of how Spark computes it.
+# The same results stated in SQL for DuckDB, over the source tables registered as views
+# under their names; the tests compare each Spark result with its statement.
+# Each states what its builder returns, independently of how Spark computes it.
 
 DURATION_SECONDS_SQL = """CASE WHEN regexp_full_match(duration,
         '(1900-01-01 )?([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')

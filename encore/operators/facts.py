@@ -41,7 +41,7 @@ def subscription_term(payments: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 
 def fact_subscription(
-    payments: DataFrame, listeners: DataFrame, plans: DataFrame, calendar: DataFrame, as_of=DEFAULT_AS_OF
+    payments: DataFrame, listeners: DataFrame, plans: DataFrame, calendar: DataFrame | None, as_of=DEFAULT_AS_OF
 ) -> DataFrame:
     """One row per dated payment of a known listener, priced at the plan's monthly fee.
 
@@ -61,8 +61,11 @@ def fact_subscription(
     versioned = priced.withColumn("last", last).withColumn(
         "enddate", coverage_end(F.col("date"), F.col("last.amount"), F.col("last.plan_price"))
     )
-    days = calendar.select("dateid", "date")
-    return versioned.join(days, "date", "left").select(
+    if calendar is None:
+        dated = versioned.withColumn("dateid", F.lit(None).cast("int"))
+    else:
+        dated = versioned.join(calendar.select("dateid", "date"), "date", "left")
+    return dated.select(
         "payment_id",
         F.col("user_id").alias("userid"),
         F.col("date").alias("startdate"),
@@ -78,21 +81,21 @@ def distinct_plays(plays: DataFrame) -> DataFrame:
     """One row per play_id, with the values of its first arrival.
 
     Copies of a play are promised to agree apart from ``received_at``; should a
-    redelivery differ, the earliest delivery decides.  ``min_by`` is a partial
-    aggregate and grouping on play_id spreads rows uniformly whatever the user or
-    track skew.
+    redelivery differ, the earliest delivery decides (exact copies share their arrival
+    time and all values).  One ``min_by`` per column keeps every aggregation buffer
+    fixed-width, so Spark runs a hash aggregate with a map-side partial step, and
+    grouping on play_id spreads rows uniformly whatever the user or track skew.
     """
-    first = F.min_by(F.struct("userid", "trackid", "date", "playcount"), F.col("received_at"))
-    return plays.groupBy("play_id").agg(first.alias("p")).select(
-        "play_id", "p.userid", "p.trackid", "p.date", "p.playcount"
-    )
+    cols = ["userid", "trackid", "date", "playcount"]
+    return plays.groupBy("play_id").agg(*[F.min_by(c, "received_at").alias(c) for c in cols])
 
 
 def daily_plays(plays: DataFrame, tracks: DataFrame) -> DataFrame:
     """Distinct plays of known tracks summed per (userid, trackid, date), with seconds.
 
-    NULL play counts count as 0.  The sum is a partial aggregate, so a hot track or
-    user is combined map-side before the shuffle.  Unknown tracks drop out at the join;
+    NULL play counts count as 0.  The daily sum is a partial aggregate over rows still
+    spread by play_id, so even a (user, track, day) holding a large share of all plays
+    is combined map-side before its shuffle.  Unknown tracks drop out at the join;
     Spark picks a broadcast for a small track table and a skew-split sort-merge join
     (adaptive execution) for a large one.
     """
@@ -127,24 +130,35 @@ def fact_play(plays: DataFrame, tracks: DataFrame, history: DataFrame, calendar:
     """Plays per (userid, trackid, day) with listening seconds and the user version in force.
 
     The version is the user's latest payment day on or before the play date, expired or
-    not; NULL for plays before a user's first payment and for unknown users.
+    not; NULL for plays before a user's first payment and for unknown users.  The
+    (user, day) keys for the lookup come straight from a narrow scan of the plays
+    (repeats cannot change a distinct set), not from a second pass of the deduplication.
     """
-    return fact_play_from_daily(daily_plays(plays, tracks), history, calendar)
+    user_days = plays.select("userid", "trackid", "date").join(tracks.select("trackid"), "trackid", "left_semi")
+    return fact_play_from_daily(daily_plays(plays, tracks), history, calendar, user_days)
+
 
+def with_version(daily: DataFrame, history: DataFrame, user_days: DataFrame | None = None) -> DataFrame:
+    """Daily plays with ``startdate``, the user version in force on the play date."""
+    keys = (daily if user_days is None else user_days).select("userid", "date").distinct()
+    return daily.join(version_in_force(keys, history), ["userid", "date"], "left")
 
-def fact_play_from_daily(daily: DataFrame, history: DataFrame, calendar: DataFrame) -> DataFrame:
+
+def fact_play_from_daily(
+    daily: DataFrame, history: DataFrame, calendar: DataFrame, user_days: DataFrame | None = None
+) -> DataFrame:
     """fact_play from daily plays (userid, trackid, date, playcount, listeningtime)."""
-    lookup = version_in_force(daily.select("userid", "date").distinct(), history)
     days = calendar.select("dateid", "date")
     return (
-        daily.join(lookup, ["userid", "date"], "left")
+        with_version(daily, history, user_days)
         .join(days, "date", "left")
         .select("userid", "trackid", "dateid", "startdate", "playcount", "listeningtime")
     )
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB, over the source tables registered as views under their names).
+# The same results stated in SQL for DuckDB, over the source tables registered as views
+# under their names; the tests compare each Spark result with its statement.
 
 FACT_STREAMING_SQL = f"""
 SELECT trackid, playcount, CAST(playcount AS BIGINT) * ({DURATION_SECONDS_SQL}) AS listeningtime FROM tracks

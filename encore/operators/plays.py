@@ -24,8 +24,8 @@ def dedupe_plays(plays: DataFrame) -> DataFrame:
     Copies agree apart from ``received_at``; should a redelivery differ, the earliest
     delivery's values are kept.
     """
-    first = F.min_by(F.struct(*PLAY_COLUMNS[1:]), F.col("received_at"))
-    return plays.groupBy("play_id").agg(first.alias("p")).select("play_id", *[f"p.{c}" for c in PLAY_COLUMNS[1:]])
+    values = [F.min_by(c, "received_at").alias(c) for c in PLAY_COLUMNS[1:-1]]
+    return plays.groupBy("play_id").agg(*values, F.min("received_at").alias("received_at"))
 
 
 def utc_date(ts: Column) -> Column:
@@ -56,33 +56,34 @@ def late_play_summary(plays: DataFrame) -> DataFrame:
 QUARANTINE_REASONS = ["unknown_track", "unknown_user", "null_playcount", "zero_playcount"]
 
 
-def judge_plays(plays: DataFrame, tracks: DataFrame, listeners: DataFrame) -> DataFrame:
+def classify_plays(plays: DataFrame, tracks: DataFrame, listeners: DataFrame) -> DataFrame:
     """Distinct plays (first arrival) with ``reason``: the first rule they break, or NULL."""
     first = dedupe_plays(plays)
     known_tracks = tracks.select("trackid", F.lit(True).alias("track_ok"))
     known_users = listeners.select("userid", F.lit(True).alias("user_ok"))
-    judged = first.join(known_tracks, "trackid", "left").join(known_users, "userid", "left")
+    classified = first.join(known_tracks, "trackid", "left").join(known_users, "userid", "left")
     reason = (
         F.when(F.col("track_ok").isNull(), "unknown_track")
         .when(F.col("user_ok").isNull(), "unknown_user")
         .when(F.col("playcount").isNull(), "null_playcount")
         .when(F.col("playcount") <= 0, "zero_playcount")
     )
-    return judged.select(*PLAY_COLUMNS, reason.alias("reason"))
+    return classified.select(*PLAY_COLUMNS, reason.alias("reason"))
 
 
 def quarantine_invalid_plays(plays: DataFrame, tracks: DataFrame, listeners: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split distinct plays into (loadable, quarantined); quarantined rows carry a reason."""
-    judged = judge_plays(plays, tracks, listeners)
-    clean = judged.where(F.col("reason").isNull()).drop("reason")
-    bad = judged.where(F.col("reason").isNotNull()).select(
+    classified = classify_plays(plays, tracks, listeners)
+    clean = classified.where(F.col("reason").isNull()).drop("reason")
+    bad = classified.where(F.col("reason").isNotNull()).select(
         "play_id", "userid", "trackid", "date", "playcount", "reason"
     )
     return clean, bad
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB, over the source tables registered as views under their names).
+# The same results stated in SQL for DuckDB, over the source tables registered as views
+# under their names; the tests compare each Spark result with its statement.
 
 FIRST_ARRIVALS_SQL = """
 SELECT play_id, userid, trackid, date, playcount, received_at FROM (

@@ -166,7 +166,8 @@ def artist_popularity_trend(daily: DataFrame, tracks: DataFrame, artists: DataFr
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB, over the source tables registered as views under their names).
+# The same results stated in SQL for DuckDB, over the source tables registered as views
+# under their names; the tests compare each Spark result with its statement.
 
 MONTHLY_ACTIVE_USERS_SQL = """
 SELECT CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,

@@ -11,8 +11,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,21 +42,26 @@ def approx_artist_listeners(plays: DataFrame, tracks: DataFrame, artists: DataFr
     return by_artist.select("artistid", "name", "listeners")
 
 
-def _prune(counts: pd.Series, size: int) -> pd.Series:
-    """Misra-Gries reduction: keep at most ``size`` counters, lowering all by the next one."""
-    if len(counts) <= size:
-        return counts
-    cut = counts.nlargest(size + 1).iloc[-1]
-    counts = counts - cut
-    return counts[counts > 0]
+def misra_gries(size: int):
+    """A per-partition Misra-Gries summarizer of (trackid, playcount) Arrow batches.
+
+    Built as a closure so that Spark ships it to Python workers by value, without
+    needing this package installed there.
+    """
 
+    def summarize(batches):
+        summary = pd.Series(dtype="int64")
+        for batch in batches:
+            merged = summary.add(batch.groupby("trackid")["playcount"].sum(), fill_value=0).astype("int64")
+            if len(merged) > size:
+                # Lower every counter by the (size + 1)-th largest and drop the non-positive.
+                cut = merged.nlargest(size + 1).iloc[-1]
+                merged = merged - cut
+                merged = merged[merged > 0]
+            summary = merged
+        yield pd.DataFrame({"trackid": summary.index.astype("int64"), "count": summary.values.astype("int64")})
 
-def _summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    summary = pd.Series(dtype="int64")
-    for batch in batches:
-        part = batch.groupby("trackid")["playcount"].sum()
-        summary = _prune(summary.add(part, fill_value=0).astype("int64"), SUMMARY_SIZE)
-    yield pd.DataFrame({"trackid": summary.index.astype("int64"), "count": summary.values.astype("int64")})
+    return summarize
 
 
 def approx_top_tracks(plays: DataFrame, tracks: DataFrame, k: int = 10) -> DataFrame:
@@ -71,7 +74,7 @@ def approx_top_tracks(plays: DataFrame, tracks: DataFrame, k: int = 10) -> DataF
     """
     known = distinct_plays(plays).join(tracks.select("trackid"), "trackid", "left_semi")
     weights = known.select("trackid", F.coalesce(F.col("playcount"), F.lit(0)).cast("long").alias("playcount"))
-    partial = weights.mapInPandas(_summarize, "trackid long, count long")
+    partial = weights.mapInPandas(misra_gries(SUMMARY_SIZE), "trackid long, count long")
     merged = partial.groupBy("trackid").agg(F.sum("count").alias("totalplays"))
     top = merged.orderBy(F.desc("totalplays"), F.asc("trackid")).limit(k)
     return top.join(tracks.select("trackid", "title"), "trackid", "left").select("trackid", "title", "totalplays")

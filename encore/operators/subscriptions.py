@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.operators.dimensions import DEFAULT_AS_OF, as_date
+from encore.operators.scan import running
+
+# Start days per bucket of the two-level scans over one listener's periods.
+SPAN_BUCKET_DAYS = 64
 
 NO_SUBSCRIPTION = "No active subscription"
 EXPIRED = "Subscription expired"
@@ -39,8 +43,10 @@ def coverage_spans(subscriptions: DataFrame, listeners: DataFrame) -> DataFrame:
     Periods are the distinct (user, start, end) of known listeners with an end date not
     before the start.  Sorted by start, a period opens a new span when it starts more
     than one day after the greatest end seen so far for that user; spans are then the
-    groups between openings (a gaps-and-islands pass).  The ordered pass is a window per
-    user over that user's distinct periods only.
+    groups between openings (a gaps-and-islands pass).  The running maximum and the
+    running count of openings are two-level scans (``scan.running``) over buckets of
+    start days, so a listener with a very large number of periods is still spread over
+    many tasks.
     """
     periods = (
         subscriptions.where(F.col("end_date").isNotNull() & (F.col("end_date") >= F.col("start_date")))
@@ -48,13 +54,15 @@ def coverage_spans(subscriptions: DataFrame, listeners: DataFrame) -> DataFrame:
         .join(listeners.select("userid"), "userid", "left_semi")
         .distinct()
     )
-    order = Window.partitionBy("userid").orderBy("start_date", "end_date")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    reach = F.max("end_date").over(before)
-    opens = F.when(reach.isNull() | (F.col("start_date") > F.date_add(reach, 1)), 1).otherwise(0)
-    numbered = periods.withColumn("opens", opens).withColumn(
-        "span", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    # A unique, sortable position per period: start day, then length (under 2**20 days).
+    start_day = F.unix_date("start_date").cast("long")
+    ordered = periods.withColumn(
+        "pos", start_day * (1 << 20) + (F.unix_date("end_date") - F.unix_date("start_date")).cast("long")
     )
+    width = SPAN_BUCKET_DAYS << 20
+    reached = running(ordered, ["userid"], "pos", F.unix_date("end_date"), "max", "reach", False, width=width)
+    opens = F.when(F.col("reach").isNull() | (F.unix_date("start_date") > F.col("reach") + 1), 1).otherwise(0)
+    numbered = running(reached.withColumn("opens", opens), ["userid"], "pos", F.col("opens"), "sum", "span", width=width)
     return numbered.groupBy("userid", "span").agg(
         F.min("start_date").alias("span_start"),
         F.max("end_date").alias("span_end"),
@@ -63,7 +71,8 @@ def coverage_spans(subscriptions: DataFrame, listeners: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB, over the source tables registered as views under their names).
+# The same results stated in SQL for DuckDB, over the source tables registered as views
+# under their names; the tests compare each Spark result with its statement.
 
 SUBSCRIPTION_STATUS_SQL = """
 SELECT l.userid,

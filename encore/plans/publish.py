@@ -26,11 +26,11 @@ def star_reports(star: Star, lo="2023-01-01", hi="2023-12-31", k: int = 10) -> d
     tracks, artists = star.src["tracks"], star.src["artists"]
     return {
         "monthly_active_users": reports.monthly_active_users(star.known_track_plays),
-        "monthly_revenue": reports.monthly_revenue(star.fact_subscription),
+        "monthly_revenue": reports.monthly_revenue(star.priced_subscriptions),
         "top_tracks": reports.top_tracks(star.daily_plays, tracks, lo, hi, k),
-        "revenue_by_artist": reports.revenue_by_artist(star.fact_subscription, star.fact_play, tracks, artists),
+        "revenue_by_artist": reports.revenue_by_artist(star.priced_subscriptions, star.versioned_plays, tracks, artists),
         "user_engagement": reports.user_engagement(star.daily_plays),
-        "plan_performance": reports.plan_performance(star.fact_subscription, star.dim_plan),
+        "plan_performance": reports.plan_performance(star.priced_subscriptions, star.dim_plan),
         "user_growth": reports.user_growth(star.dim_user),
         "artist_popularity_trend": reports.artist_popularity_trend(star.daily_plays, tracks, artists),
     }

@@ -20,11 +20,11 @@ def monthly_active_users(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_revenue(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return reports.monthly_revenue(Star(spark, folder, as_of).fact_subscription)
+    return reports.monthly_revenue(Star(spark, folder, as_of).priced_subscriptions)
 
 
 def monthly_revenue_by_plan(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return reports.monthly_revenue(Star(spark, folder, as_of).fact_subscription, by_plan=True)
+    return reports.monthly_revenue(Star(spark, folder, as_of).priced_subscriptions, by_plan=True)
 
 
 def top_tracks(spark: SparkSession, folder: str, lo="2023-01-01", hi="2023-12-31", k: int = 10) -> DataFrame:
@@ -34,7 +34,7 @@ def top_tracks(spark: SparkSession, folder: str, lo="2023-01-01", hi="2023-12-31
 
 def revenue_by_artist(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     star = Star(spark, folder, as_of)
-    return reports.revenue_by_artist(star.fact_subscription, star.fact_play, star.src["tracks"], star.src["artists"])
+    return reports.revenue_by_artist(star.priced_subscriptions, star.versioned_plays, star.src["tracks"], star.src["artists"])
 
 
 def user_engagement(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +43,7 @@ def user_engagement(spark: SparkSession, folder: str) -> DataFrame:
 
 def plan_performance(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     star = Star(spark, folder, as_of)
-    return reports.plan_performance(star.fact_subscription, star.dim_plan)
+    return reports.plan_performance(star.priced_subscriptions, star.dim_plan)
 
 
 def user_growth(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:

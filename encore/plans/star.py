@@ -79,6 +79,13 @@ class Star:
             self.src["payments"], self.src["listeners"], self.src["subscription_plans"], self.dim_time, self.as_of
         )
 
+    @cached_property
+    def priced_subscriptions(self) -> DataFrame:
+        """fact_subscription without the calendar day id, for reports keyed on the date."""
+        return facts.fact_subscription(
+            self.src["payments"], self.src["listeners"], self.src["subscription_plans"], None, self.as_of
+        )
+
     @cached_property
     def daily_plays(self) -> DataFrame:
         return facts.daily_plays(self.src["plays"], self.src["tracks"])
@@ -87,6 +94,13 @@ class Star:
     def fact_play(self) -> DataFrame:
         return facts.fact_play(self.src["plays"], self.src["tracks"], self.dim_user_history, self.dim_time)
 
+    @cached_property
+    def versioned_plays(self) -> DataFrame:
+        """Daily plays with the user version in force, without the calendar join."""
+        plays, tracks = self.src["plays"], self.src["tracks"]
+        user_days = plays.select("userid", "trackid", "date").join(tracks.select("trackid"), "trackid", "left_semi")
+        return facts.with_version(self.daily_plays, self.dim_user_history, user_days)
+
     @cached_property
     def known_track_plays(self) -> DataFrame:
         """Raw plays of tracks present in the track table (repeats included)."""

@@ -1,4 +1,4 @@
-"""Audits, subscription views and play hygiene equal their reference SQL."""
+"""Audits, subscription views and play hygiene equal their SQL statements."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Each warehouse table and report equals its reference SQL, run by DuckDB on the same files."""
+"""Each warehouse table and report equals its SQL statement, run by DuckDB on the same files."""
 
 import pytest
 
