@@ -90,7 +90,10 @@ SELECT play_id, userid, trackid, date, playcount, received_at FROM (
   SELECT *, row_number() OVER (PARTITION BY play_id ORDER BY received_at) AS rn FROM plays) WHERE rn = 1
 """
 
-DEDUPE_PLAYS_SQL = FIRST_ARRIVALS_SQL
+DEDUPE_PLAYS_SQL = f"""
+SELECT play_id, userid, trackid, date, playcount, timezone('UTC', received_at) AS received_at
+FROM ({FIRST_ARRIVALS_SQL})
+"""
 
 LATE_PLAY_SUMMARY_SQL = f"""
 WITH first AS ({FIRST_ARRIVALS_SQL}),
