@@ -146,3 +146,61 @@ def test_coupled_catalogue_requests(spark, scratch):
     version = store.current_version(spark, out)
     assert sorted(r["albumid"] for r in spark.read.parquet(f"{version}/albums").collect()) == [3]
     assert sorted(r["artistid"] for r in spark.read.parquet(f"{version}/artists").collect()) == []
+
+
+def test_like_payment_email_and_status_edges(spark, scratch):
+    from encore.operators import changes, subscriptions
+    from encore.sources.tables import SourceTables
+
+    folder = make_folder({
+        "listeners": [{"userid": 1, "email": "a@example.test"}, {"userid": 2, "email": "b@example.test"}],
+        "tracks": [{"trackid": 10}, {"trackid": 11}],
+        "track_likes": [
+            {"likeid": 5, "userid": 2, "trackid": 11},
+            {"likeid": 6, "userid": 2, "trackid": 11},  # the same pair stored twice
+        ],
+        "subscription_plans": PLANS,
+        "subscriptions": [
+            {"user_id": 1, "plan_id": 2, "start_date": D(2023, 1, 1), "end_date": D(2024, 2, 29)},
+            {"user_id": 2, "plan_id": 2, "start_date": D(2023, 1, 1), "end_date": D(2024, 2, 28)},
+            {"user_id": 2, "plan_id": 2, "start_date": D(2023, 6, 1), "end_date": None},
+        ],
+        "change_requests": [
+            {"request_seq": 1, "action": "add_like", "user_id": 1, "track_id": 10},
+            {"request_seq": 2, "action": "add_like", "user_id": 1, "track_id": 10},
+            {"request_seq": 3, "action": "remove_like", "user_id": 2, "track_id": 11},
+            {"request_seq": 4, "action": "remove_like", "user_id": 2, "track_id": 11},
+            {"request_seq": 5, "action": "add_like", "user_id": None, "track_id": 10},
+            {"request_seq": 6, "action": "add_like", "user_id": None, "track_id": 10},
+            {"request_seq": 7, "action": "add_like", "user_id": 9, "track_id": 10},
+            {"request_seq": 8, "action": "process_payment", "user_id": 1, "amount": Decimal("5.00"), "plan_id": 2, "method": "card"},
+            {"request_seq": 9, "action": "process_payment", "user_id": 1, "amount": Decimal("5.00"), "plan_id": 99, "method": "card"},
+            {"request_seq": 10, "action": "update_user_email", "user_id": 1, "email": "new@example.test"},
+            {"request_seq": 11, "action": "update_user_email", "user_id": 1, "email": None},
+            {"request_seq": 12, "action": "update_user_email", "user_id": 3, "email": "x@example.test"},
+        ],
+    })
+    src = SourceTables(spark, folder)
+    likes = changes.apply_like_requests(src["change_requests"], src["track_likes"], src["listeners"], src["tracks"])
+    got = {r["request_seq"]: (r["outcome"], r["likeid"], r["removed"]) for r in likes.outcomes.collect()}
+    assert got == {
+        1: ("inserted", 7, None), 2: ("exists", None, None), 3: ("removed", None, 2), 4: ("not_found", None, 0),
+        5: ("inserted", 11, None), 6: ("inserted", 12, None), 7: ("rejected", None, None),
+    }
+    assert sorted(r["likeid"] for r in likes.track_likes.collect()) == [7, 11, 12]
+
+    pays = changes.apply_payment_requests(
+        src["change_requests"], src["payments"], src["subscriptions"], src["listeners"], src["subscription_plans"], D(2024, 2, 29)
+    )
+    got = {r["request_seq"]: (r["outcome"], r["subscription_end"]) for r in pays.outcomes.collect()}
+    assert got == {8: (changes.PAYMENT_WITH_PLAN, D(2025, 2, 28)), 9: (changes.PAYMENT_WITHOUT_PLAN, None)}
+    assert pays.subscriptions.count() == 4 and pays.payments.count() == 2
+
+    emails = changes.apply_email_requests(src["change_requests"], src["listeners"])
+    assert {r["userid"]: r["email"] for r in emails.table.collect()} == {1: None, 2: "b@example.test"}
+    assert {r["request_seq"]: r["outcome"] for r in emails.outcomes.collect()} == {10: "updated", 11: "updated", 12: "not_found"}
+
+    status = {r["userid"]: r["status"] for r in subscriptions.subscription_status(src["listeners"], src["subscriptions"], D(2024, 2, 29)).collect()}
+    assert status == {1: subscriptions.ACTIVE, 2: subscriptions.NO_SUBSCRIPTION}
+    later = {r["userid"]: r["status"] for r in subscriptions.subscription_status(src["listeners"], src["subscriptions"], D(2024, 3, 1)).collect()}
+    assert later[1] == subscriptions.EXPIRED
