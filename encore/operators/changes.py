@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from encore.operators.dimensions import DEFAULT_AS_OF, as_date
 from encore.operators.scan import running
+from encore.sources.store import materialize
 
 NAME_LIMIT = 255
 METHOD_LIMIT = 50
@@ -311,6 +312,11 @@ class CatalogResult:
     rounds: int
 
 
+def _stage(df: DataFrame) -> DataFrame:
+    """Cut the plan: write once to the shared work folder and read back."""
+    return materialize(df, "catalogue-round")
+
+
 def _alive(born: str, died: str) -> Column:
     return F.col(born).isNotNull() & (F.col(born) < F.col("request_seq")) & (
         F.col(died).isNull() | (F.col(died) > F.col("request_seq"))
@@ -357,8 +363,8 @@ def apply_catalog_requests(
     finds its album alive and unreferenced is its death.  Artists follow the same way
     from album creations and deaths.  Each outcome depends only on earlier requests, so
     after round k every request in a dependency chain of length k is final, and the
-    rounds stop when no death changes.  Deaths are checkpointed each round, so the plan
-    never grows; every round works on requests and per-entity counts only.
+    rounds stop when no death changes.  Deaths are written to the shared work folder
+    each round, so the plan never grows; every round works on requests and per-entity counts only.
     """
     spark = requests.sparkSession
     ba = max_id(artists, "artistid") if base_artist_id is None else base_artist_id
@@ -375,7 +381,7 @@ def apply_catalog_requests(
     )
     artist_births = artists.select("artistid", F.lit(0).cast("long").alias("born")).unionByName(
         new_artists.where(F.col("outcome") == "inserted").select("artistid", F.col("request_seq").alias("born"))
-    ).checkpoint()
+    ).transform(_stage)
 
     album_reqs = (
         reqs.where(F.col("action") == "create_album")
@@ -384,7 +390,7 @@ def apply_catalog_requests(
             (too_long("title") | too_long("genre")).alias("len_bad"),
         )
         .join(artist_births.withColumnRenamed("artistid", "artist_id").withColumnRenamed("born", "a_born"), "artist_id", "left")
-        .checkpoint()
+        .transform(_stage)
     )
     assigns = (
         reqs.where(F.col("action") == "add_track_to_album")
@@ -393,7 +399,7 @@ def apply_catalog_requests(
             tracks.select(F.col("trackid").alias("track_id"), F.col("albumid").alias("orig_album"), F.lit(True).alias("track_found")),
             "track_id", "left",
         )
-        .checkpoint()
+        .transform(_stage)
     )
     del_albums = reqs.where((F.col("action") == "delete_album") & F.col("album_id").isNotNull()).select(
         F.col("album_id").alias("albumid"), "request_seq", F.lit(0).cast("long").alias("delta"), F.lit(1).alias("is_del")
@@ -402,12 +408,12 @@ def apply_catalog_requests(
         F.col("artist_id").alias("artistid"), "request_seq", F.lit(0).cast("long").alias("delta"), F.lit(1).alias("is_del")
     )
     album_base = (
-        tracks.where(F.col("albumid").isNotNull()).groupBy("albumid").agg(F.count(F.lit(1)).alias("base")).checkpoint()
+        tracks.where(F.col("albumid").isNotNull()).groupBy("albumid").agg(F.count(F.lit(1)).alias("base")).transform(_stage)
     )
     artist_base = (
         tracks.where(F.col("artistid").isNotNull()).select("artistid")
         .unionByName(albums.where(F.col("artistid").isNotNull()).select("artistid"))
-        .groupBy("artistid").agg(F.count(F.lit(1)).alias("base")).checkpoint()
+        .groupBy("artistid").agg(F.count(F.lit(1)).alias("base")).transform(_stage)
     )
 
     death_schema = "id long, died long"
@@ -465,7 +471,7 @@ def apply_catalog_requests(
         )
         new_album_death = _first_clear_delete(
             album_events, "albumid", album_base, album_births.select("albumid", "born")
-        ).checkpoint()
+        ).transform(_stage)
         artist_events = (
             created.where(F.col("artistid").isNotNull()).select(
                 "artistid", F.col("born").alias("request_seq"), F.lit(1).cast("long").alias("delta"), F.lit(0).alias("is_del")
@@ -477,7 +483,7 @@ def apply_catalog_requests(
             )
             .unionByName(del_artists)
         )
-        new_artist_death = _first_clear_delete(artist_events, "artistid", artist_base, artist_births).checkpoint()
+        new_artist_death = _first_clear_delete(artist_events, "artistid", artist_base, artist_births).transform(_stage)
         moved = _changed(album_death, new_album_death, "albumid") + _changed(artist_death, new_artist_death, "artistid")
         album_death, artist_death = new_album_death, new_artist_death
         if moved == 0:

@@ -100,6 +100,18 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/encore/{purpose}-{stamp()}"
 
 
+def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Write ``df`` once to a fresh folder under the work root and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the data only once, and the
+    copy lives in the shared folder, so it survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    folder = fresh_folder(spark, purpose)
+    df.write.mode("errorifexists").parquet(folder)
+    return spark.read.parquet(folder)
+
+
 # ---------------------------------------------------------------- appendable tables
 
 

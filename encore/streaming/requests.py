@@ -93,7 +93,7 @@ def start_change_requests(
         if sink.committed(batch_id):
             return
         done = applied_outcomes(spark, state).agg(F.max("request_seq")).first()[0] or 0
-        fresh = batch.where(F.col("request_seq") > done).dropDuplicates(["request_seq"]).checkpoint()
+        fresh = store.materialize(batch.where(F.col("request_seq") > done).dropDuplicates(["request_seq"]), "request-batch")
         late = batch.where(F.col("request_seq") <= done).join(
             applied_outcomes(spark, state).select("request_seq"), "request_seq", "left_anti"
         )
