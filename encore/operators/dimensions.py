@@ -18,6 +18,7 @@ DEFAULT_AS_OF = dt.date(2025, 1, 1)
 
 
 def as_date(value) -> Column:
+    """A date column from a ``datetime.date``, an ISO string, or a column."""
     if isinstance(value, Column):
         return value
     if isinstance(value, str):
@@ -64,6 +65,7 @@ def latest_payment(payments: DataFrame, pick: str = "latest") -> DataFrame:
 
 
 def plan_prices(plans: DataFrame) -> DataFrame:
+    """Plan id and monthly price, renamed for joining to payments."""
     return plans.select(
         F.col("subscription_plan_id").alias("plan_id"), F.col("price").alias("plan_price")
     )
@@ -144,10 +146,12 @@ def dim_user_history(
 
 
 def dim_artist(artists: DataFrame) -> DataFrame:
+    """Artists as stored: id, name, genre."""
     return artists.select("artistid", "name", "genre")
 
 
 def dim_album(albums: DataFrame) -> DataFrame:
+    """Albums as stored: id, title, release date."""
     return albums.select("albumid", "title", "releasedate")
 
 
@@ -196,6 +200,7 @@ def dim_time(bounds: DataFrame, origin=None) -> DataFrame:
 
 
 def dim_plan(plans: DataFrame) -> DataFrame:
+    """The plan lookup of the plan reports: id and name."""
     return plans.select(F.col("subscription_plan_id").alias("subscriptionplanid"), "name")
 
 

@@ -47,20 +47,18 @@ def fact_subscription(
 
     ``enddate`` and ``iscurrent`` are those of the user version of the payment day, i.e.
     the coverage bought by that day's payment with the greatest id.  Instead of joining the
-    version table back, the day's last payment is found with a window over (user, day):
-    the window needs only the hash partitioning by user that the listener join already
-    produced, so the whole fact costs one shuffle of payments.
+    version table back, the day's last payment is found with a window over (user, day),
+    on payments hash-partitioned by (user, day): a user who pays very often is spread over
+    all of their payment days rather than landing in one task.
     """
-    known = dated_payments(payments).join(
-        listeners.select(F.col("userid").alias("user_id")), "user_id", "left_semi"
-    )
     prices = plan_prices(plans)
-    priced = known.join(prices, known["subscription_plan_id"] == prices["plan_id"], "left")
+    dated = dated_payments(payments).repartition("user_id", "date")
+    priced = dated.join(prices, dated["subscription_plan_id"] == prices["plan_id"], "left")
     day = Window.partitionBy("user_id", "date")
     last = F.max_by(F.struct("amount", "plan_price"), F.col("payment_id")).over(day)
     versioned = priced.withColumn("last", last).withColumn(
         "enddate", coverage_end(F.col("date"), F.col("last.amount"), F.col("last.plan_price"))
-    )
+    ).join(listeners.select(F.col("userid").alias("user_id")), "user_id", "left_semi")
     if calendar is None:
         dated = versioned.withColumn("dateid", F.lit(None).cast("int"))
     else:

@@ -35,6 +35,7 @@ def _finish(spark: SparkSession, out: str | None, purpose: str, tables: dict[str
 
 
 def add_likes(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Apply the add_like requests: one outcome and like id per request; writes track_likes."""
     src = SourceTables(spark, folder)
     reqs = src["change_requests"].where(F.col("action") == "add_like")
     r = changes.apply_like_requests(reqs, src["track_likes"], src["listeners"], src["tracks"])
@@ -42,6 +43,7 @@ def add_likes(spark: SparkSession, folder: str, out: str | None = None) -> DataF
 
 
 def remove_likes(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Apply the remove_like requests: outcome and rows removed per request; writes track_likes."""
     src = SourceTables(spark, folder)
     reqs = src["change_requests"].where(F.col("action") == "remove_like")
     r = changes.apply_like_requests(reqs, src["track_likes"], src["listeners"], src["tracks"])
@@ -49,6 +51,7 @@ def remove_likes(spark: SparkSession, folder: str, out: str | None = None) -> Da
 
 
 def process_payments(spark: SparkSession, folder: str, out: str | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Record payment requests on ``as_of`` and add yearly subscriptions for known plans."""
     src = SourceTables(spark, folder)
     r = changes.apply_payment_requests(
         src["change_requests"], src["payments"], src["subscriptions"], src["listeners"], src["subscription_plans"], as_of
@@ -60,6 +63,7 @@ def process_payments(spark: SparkSession, folder: str, out: str | None = None, a
 
 
 def update_user_emails(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Apply e-mail changes; the last valid request per listener wins."""
     src = SourceTables(spark, folder)
     r = changes.apply_email_requests(src["change_requests"], src["listeners"])
     return _finish(spark, out, "update_user_emails", {"listeners": r.table}, r.outcomes.drop("action"))
@@ -72,11 +76,13 @@ def _playlists(spark: SparkSession, folder: str, action: str):
 
 
 def create_playlists(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Create playlists for known (or unset) listeners with titles within limits."""
     r = _playlists(spark, folder, "create_playlist")
     return _finish(spark, out, "create_playlists", {"playlists": r.playlists}, r.outcomes.select("request_seq", "outcome", "playlistid"))
 
 
 def update_playlist_titles(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Rename stored or earlier-created playlists; the last valid request wins."""
     r = _playlists(spark, folder, "update_playlist_title")
     return _finish(spark, out, "update_playlist_titles", {"playlists": r.playlists}, r.outcomes.drop("action"))
 
@@ -89,26 +95,31 @@ def _catalog(spark: SparkSession, folder: str, action: str) -> changes.CatalogRe
 
 
 def create_albums(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Create albums of live (or unset) artists; writes albums."""
     r = _catalog(spark, folder, "create_album")
     return _finish(spark, out, "create_albums", {"albums": r.albums}, r.outcomes.select("request_seq", "outcome", F.col("new_id").alias("albumid")))
 
 
 def create_artists(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Create artists; repeated names are allowed; writes artists."""
     r = _catalog(spark, folder, "create_artist")
     return _finish(spark, out, "create_artists", {"artists": r.artists}, r.outcomes.select("request_seq", "outcome", F.col("new_id").alias("artistid")))
 
 
 def delete_albums(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Delete albums no track refers to; writes albums."""
     r = _catalog(spark, folder, "delete_album")
     return _finish(spark, out, "delete_albums", {"albums": r.albums}, r.outcomes.select("request_seq", "outcome"))
 
 
 def delete_artists(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Delete artists no album or track refers to; writes artists."""
     r = _catalog(spark, folder, "delete_artist")
     return _finish(spark, out, "delete_artists", {"artists": r.artists}, r.outcomes.select("request_seq", "outcome"))
 
 
 def assign_tracks_to_albums(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Move existing tracks to existing albums (or none); writes tracks."""
     r = _catalog(spark, folder, "add_track_to_album")
     return _finish(spark, out, "assign_tracks_to_albums", {"tracks": r.tracks}, r.outcomes.select("request_seq", "outcome", "trackid", "albumid"))
 

@@ -18,14 +18,17 @@ def _operational(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def audit_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL or repeated primary keys of the nine operational tables."""
     return audits.audit_primary_keys(_operational(spark, folder))
 
 
 def audit_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows whose reference names no parent row."""
     return audits.audit_foreign_keys(_operational(spark, folder))
 
 
 def audit_column_limits(spark: SparkSession, folder: str) -> DataFrame:
+    """Strings longer than their column allows."""
     return audits.audit_column_limits(_operational(spark, folder))
 
 
@@ -37,10 +40,12 @@ def audit_warehouse_keys(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF)
 
 
 def subscription_status(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Every listener's subscription status on ``as_of``."""
     src = SourceTables(spark, folder)
     return subs.subscription_status(src["listeners"], src["subscriptions"], as_of)
 
 
 def subscription_coverage_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each listener's subscription periods merged into continuous spans."""
     src = SourceTables(spark, folder)
     return subs.coverage_spans(src["subscriptions"], src["listeners"])

@@ -12,10 +12,12 @@ from encore.sources.tables import SourceTables
 
 
 def dedupe_plays(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per play, from its first arrival."""
     return play_ops.dedupe_plays(SourceTables(spark, folder)["plays"])
 
 
 def late_play_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per listening month: plays, late plays and the greatest delay in days."""
     return play_ops.late_play_summary(SourceTables(spark, folder)["plays"])
 
 
@@ -32,14 +34,17 @@ def quarantine_invalid_plays(spark: SparkSession, folder: str, out: str | None =
 
 
 def approx_monthly_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct listeners per month (HyperLogLog)."""
     return sketches.approx_monthly_active_users(Star(spark, folder).known_track_plays)
 
 
 def approx_artist_listeners(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct listeners per artist (HyperLogLog)."""
     src = SourceTables(spark, folder)
     return sketches.approx_artist_listeners(src["plays"], src["tracks"], src["artists"])
 
 
 def approx_top_tracks(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Estimated k most-played tracks (Misra-Gries summaries)."""
     src = SourceTables(spark, folder)
     return sketches.approx_top_tracks(src["plays"], src["tracks"], k)

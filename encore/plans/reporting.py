@@ -16,45 +16,55 @@ from encore.plans.star import Star
 
 
 def monthly_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct listeners per calendar month of play."""
     return reports.monthly_active_users(Star(spark, folder).known_track_plays)
 
 
 def monthly_revenue(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Plan fees of subscription facts per calendar month."""
     return reports.monthly_revenue(Star(spark, folder, as_of).priced_subscriptions)
 
 
 def monthly_revenue_by_plan(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Plan fees of subscription facts per calendar month and plan."""
     return reports.monthly_revenue(Star(spark, folder, as_of).priced_subscriptions, by_plan=True)
 
 
 def top_tracks(spark: SparkSession, folder: str, lo="2023-01-01", hi="2023-12-31", k: int = 10) -> DataFrame:
+    """The k most-played tracks between two dates, ranked."""
     star = Star(spark, folder)
     return reports.top_tracks(star.daily_plays, star.src["tracks"], lo, hi, k)
 
 
 def revenue_by_artist(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Fees credited to artists through the plays under each subscription version."""
     star = Star(spark, folder, as_of)
     return reports.revenue_by_artist(star.priced_subscriptions, star.versioned_plays, star.src["tracks"], star.src["artists"])
 
 
 def user_engagement(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct listeners and listening seconds per calendar month."""
     return reports.user_engagement(Star(spark, folder).daily_plays)
 
 
 def plan_performance(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Distinct subscribers and fee total per plan."""
     star = Star(spark, folder, as_of)
     return reports.plan_performance(star.priced_subscriptions, star.dim_plan)
 
 
 def user_growth(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Listeners per calendar month of their latest payment."""
     return reports.user_growth(Star(spark, folder, as_of).dim_user)
 
 
 def user_growth_first_payment(spark: SparkSession, folder: str) -> DataFrame:
+    """New paying listeners per calendar month of their first payment."""
     star = Star(spark, folder)
     return reports.user_growth_first_payment(star.src["listeners"], star.src["payments"])
 
 
 def artist_popularity_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays per artist name and calendar month."""
     star = Star(spark, folder)
     return reports.artist_popularity_trend(star.daily_plays, star.src["tracks"], star.src["artists"])

@@ -114,61 +114,76 @@ WAREHOUSE_TABLES = [
 
 
 def first_payment_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Earliest payment date per paying user id."""
     return dims.first_payment_date(SourceTables(spark, folder)["payments"])
 
 
 def latest_payment(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest payment row per paying user id."""
     return dims.latest_payment(SourceTables(spark, folder)["payments"])
 
 
 def payment_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Every payment with its plan price and coverage end."""
     src = SourceTables(spark, folder)
     return dims.payment_coverage(src["payments"], src["subscription_plans"])
 
 
 def subscription_term(spark: SparkSession, folder: str, as_of=dims.DEFAULT_AS_OF) -> DataFrame:
+    """One calendar month of cover per dated payment, and whether it still runs."""
     return facts.subscription_term(SourceTables(spark, folder)["payments"], as_of)
 
 
 def dim_user(spark: SparkSession, folder: str) -> DataFrame:
+    """The user dimension (latest payment's coverage per listener)."""
     return Star(spark, folder).dim_user
 
 
 def dim_user_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The versioned user dimension (one version per payment day)."""
     return Star(spark, folder).dim_user_history
 
 
 def dim_artist(spark: SparkSession, folder: str) -> DataFrame:
+    """The artist dimension."""
     return Star(spark, folder).dim_artist
 
 
 def dim_album(spark: SparkSession, folder: str) -> DataFrame:
+    """The album dimension."""
     return Star(spark, folder).dim_album
 
 
 def dim_track(spark: SparkSession, folder: str) -> DataFrame:
+    """The track dimension with parsed durations."""
     return Star(spark, folder).dim_track
 
 
 def calendar_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last day the calendar covers."""
     return Star(spark, folder).calendar_bounds
 
 
 def dim_time(spark: SparkSession, folder: str) -> DataFrame:
+    """The calendar dimension."""
     return Star(spark, folder).dim_time
 
 
 def dim_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The plan lookup."""
     return Star(spark, folder).dim_plan
 
 
 def fact_streaming(spark: SparkSession, folder: str) -> DataFrame:
+    """Lifetime listening seconds per track."""
     return Star(spark, folder).fact_streaming
 
 
 def fact_subscription(spark: SparkSession, folder: str) -> DataFrame:
+    """One priced fact row per dated payment of a listener."""
     return Star(spark, folder).fact_subscription
 
 
 def fact_play(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily plays per user and track with the user version in force."""
     return Star(spark, folder).fact_play

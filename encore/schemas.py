@@ -19,6 +19,7 @@ DURATION = T.DayTimeIntervalType(T.DayTimeIntervalType.DAY, T.DayTimeIntervalTyp
 
 
 def struct(*fields: tuple[str, T.DataType]) -> T.StructType:
+    """A struct of nullable fields from (name, type) pairs."""
     return T.StructType([T.StructField(n, t, True) for n, t in fields])
 
 

@@ -32,6 +32,7 @@ def _path(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists."""
     fs, p = _path(spark, path)
     return bool(fs.exists(p))
 
@@ -45,6 +46,7 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def child_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files directly under ``path`` (empty if it does not exist), sorted."""
     fs, p = _path(spark, path)
     if not fs.exists(p):
         return []
@@ -62,6 +64,7 @@ def touch(spark: SparkSession, path: str, text: str = "") -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file, such as a marker."""
     fs, p = _path(spark, path)
     stream = fs.open(p)
     try:

@@ -43,4 +43,5 @@ class SourceTables:
 
 
 def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty DataFrame of ``schema``."""
     return spark.createDataFrame([], schema)

@@ -111,6 +111,7 @@ def start_monthly_active_users(
 
 
 def stored_monthly_active_users(spark: SparkSession, state: str) -> DataFrame:
+    """Monthly active listeners from the (month, listener) pairs stored so far."""
     pairs = BatchFolders(spark, f"{state}/batches").read("pairs", spark.createDataFrame([], PAIRS_SCHEMA).schema)
     return pairs.groupBy("year", "month").agg(F.count(F.lit(1)).alias("monthlyactiveusers")).orderBy("year", "month")
 
@@ -139,6 +140,7 @@ def start_top_tracks(
 
 
 def stored_top_tracks(spark: SparkSession, state: str, tracks: DataFrame, k: int = 10) -> DataFrame:
+    """The k most-played tracks from the partial totals stored so far."""
     parts = BatchFolders(spark, f"{state}/batches").read("totals", spark.createDataFrame([], TRACK_TOTALS_SCHEMA).schema)
     totals = parts.groupBy("trackid").agg(F.sum("totalplays").alias("totalplays"))
     top = totals.orderBy(F.desc("totalplays"), F.asc("trackid")).limit(k)

@@ -50,6 +50,7 @@ STATE_TABLES = [*OPERATIONAL, "subscriptions"]
 
 
 def read_request_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The change-request feed under ``source`` as a stream with the declared schema."""
     reader = spark.readStream.schema(FEEDS["change_requests"])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
