@@ -42,7 +42,6 @@ PAYMENT_WITH_PLAN = "Payment accepted and subscription updated."
 PAYMENT_WITHOUT_PLAN = "Payment accepted but the plan was not found."
 
 LIKE_ACTIONS = ("add_like", "remove_like")
-PLAYLIST_ACTIONS = ("create_playlist", "update_playlist_title")
 CATALOG_ACTIONS = ("create_artist", "create_album", "delete_album", "delete_artist", "add_track_to_album")
 
 # Most rounds the catalogue fixed point may take before the batch is reported as stuck.

@@ -52,10 +52,6 @@ def late_play_summary(plays: DataFrame) -> DataFrame:
     )
 
 
-# Reasons a play is unfit for reporting, in the order they are tested.
-QUARANTINE_REASONS = ["unknown_track", "unknown_user", "null_playcount", "zero_playcount"]
-
-
 def classify_plays(plays: DataFrame, tracks: DataFrame, listeners: DataFrame) -> DataFrame:
     """Distinct plays (first arrival) with ``reason``: the first rule they break, or NULL."""
     first = dedupe_plays(plays)

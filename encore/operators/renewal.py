@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from encore.operators.dimensions import payment_coverage
 from encore.operators.scan import running
+from encore.sources.store import fresh_folder, materialize
 
 GRACE_DAYS = 30
 RECENT_DAYS = 30
@@ -99,15 +100,23 @@ def renewal_examples(payments: DataFrame, plans: DataFrame, listeners: DataFrame
     )
 
 
-def fit_renewal(examples: DataFrame) -> PipelineModel:
-    """Logistic regression on standardised features (log-scaled counts)."""
+def fit_renewal(examples: DataFrame, folder: str | None = None) -> PipelineModel:
+    """Logistic regression on standardised features (log-scaled counts).
+
+    The fitted model is saved to ``folder`` (default: a fresh folder under the work root)
+    and loaded back, which is the model a scoring job would use.  The loaded model also
+    carries no training summary, whose reference to the session cannot travel to tasks.
+    """
     logged = _logged(examples)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ])
-    return pipeline.fit(logged.where(F.col("label").isNotNull()))
+    fitted = pipeline.fit(logged.where(F.col("label").isNotNull()))
+    target = folder or fresh_folder(examples.sparkSession, "renewal-model")
+    fitted.write().save(target)
+    return PipelineModel.load(target)
 
 
 def _logged(df: DataFrame) -> DataFrame:
@@ -142,7 +151,8 @@ def predict_renewal(
     Returns (predictions, model); predictions hold one row per paying listener with a
     coverage end: userid, payment_id, date, enddate, renewal_probability, will_renew.
     """
-    examples = renewal_examples(payments, plans, listeners, plays)
+    # Written once to the shared work folder: training reads the examples several times.
+    examples = materialize(renewal_examples(payments, plans, listeners, plays), "renewal-examples")
     if split is None:
         last = payments.agg(F.max("date")).first()[0]
         split = last - dt.timedelta(days=365) if last else dt.date.today()

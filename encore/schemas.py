@@ -14,7 +14,6 @@ S = T.StringType()
 D = T.DateType()
 B = T.BooleanType()
 MONEY = T.DecimalType(10, 2)
-TOTAL = T.DecimalType(20, 2)
 DURATION = T.DayTimeIntervalType(T.DayTimeIntervalType.DAY, T.DayTimeIntervalType.SECOND)
 
 

@@ -10,6 +10,10 @@ from encore.sources.tables import SourceTables
 
 
 def test_held_out_auc(spark, sf):
+    from encore.sources import store
+
+    # a session that has used observe() before fitting, as the writing jobs do
+    store.write_counted(spark.range(3), store.fresh_folder(spark, "observed"))
     src = SourceTables(spark, sf)
     ex = renewal.renewal_examples(src["payments"], src["subscription_plans"], src["listeners"], src["plays"])
     split = dt.date(2024, 1, 1)
