@@ -204,3 +204,20 @@ def test_like_payment_email_and_status_edges(spark, scratch):
     assert status == {1: subscriptions.ACTIVE, 2: subscriptions.NO_SUBSCRIPTION}
     later = {r["userid"]: r["status"] for r in subscriptions.subscription_status(src["listeners"], src["subscriptions"], D(2024, 3, 1)).collect()}
     assert later[1] == subscriptions.EXPIRED
+
+
+def test_audits_find_planted_violations(spark):
+    from encore.plans import integrity
+
+    folder = make_folder({
+        "listeners": [{"userid": 1, "email": "x" * 256}, {"userid": 1}, {"userid": 2}],
+        "artists": [{"artistid": None, "name": "nobody"}, {"artistid": 5, "name": "é" * 255}],
+        "albums": [{"albumid": 1, "artistid": 99}, {"albumid": 2, "artistid": None}],
+        "payments": [{"payment_id": 1, "user_id": 3, "method": "m" * 51, "subscription_plan_id": 8}],
+    })
+    keys = {(r["table_name"], r["key_value"], r["occurrences"]) for r in integrity.audit_primary_keys(spark, folder).collect()}
+    assert keys == {("listeners", 1, 2), ("artists", None, 1)}
+    refs = {(r["table_name"], r["column_name"], r["row_key"], r["missing_value"]) for r in integrity.audit_foreign_keys(spark, folder).collect()}
+    assert refs == {("albums", "artistid", 1, 99), ("payments", "user_id", 1, 3), ("payments", "subscription_plan_id", 1, 8)}
+    limits = {(r["table_name"], r["column_name"], r["row_key"], r["length"]) for r in integrity.audit_column_limits(spark, folder).collect()}
+    assert limits == {("listeners", "email", 1, 256), ("payments", "method", 1, 51)}
