@@ -69,9 +69,16 @@ def publish_reports(
     spark: SparkSession, folder: str, base: str | None = None, as_of=DEFAULT_AS_OF,
     lo="2023-01-01", hi="2023-12-31", k: int = 10,
 ) -> DataFrame:
-    """Compute the eight reports from the tables of ``folder`` and publish them under ``base``."""
+    """Compute the eight reports from the tables of ``folder`` and publish them under ``base``.
+
+    Daily plays feed four reports and priced subscriptions three, so both are written
+    once to the work folder and read back, instead of being recomputed per report.
+    """
     base = base or store.fresh_folder(spark, "reports")
-    return publish(spark, star_reports(Star(spark, folder, as_of), lo, hi, k), base)
+    star = Star(spark, folder, as_of)
+    star.daily_plays = store.materialize(star.daily_plays, "daily-plays")
+    star.priced_subscriptions = store.materialize(star.priced_subscriptions, "priced-subscriptions")
+    return publish(spark, star_reports(star, lo, hi, k), base)
 
 
 def touched_months(new_plays: DataFrame) -> list[tuple[int, int]]:

@@ -71,6 +71,9 @@ def unfinished_run(spark: SparkSession, root: str) -> str | None:
 def load_warehouse(spark: SparkSession, star: Star, root: str, run: str | None = None) -> list[tuple[str, int]]:
     """Load every warehouse table in order, recording progress; resume ``run`` if given."""
     run = run or f"run-{store.stamp()}"
+    # Inputs shared by several tables (the calendar, the user versions) are computed once.
+    star.dim_time = store.materialize(star.dim_time, "calendar")
+    star.dim_user_history = store.materialize(star.dim_user_history, "user-versions")
     done_dir = _run_dir(root, run)
     if not store.exists(spark, done_dir):
         store.touch(spark, f"{done_dir}/_started", run)
