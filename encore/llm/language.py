@@ -85,45 +85,41 @@ def _code(declared: Column) -> Column:
     return F.when(code != "", code)
 
 
-def _likelihoods(documents: DataFrame, model: Model) -> DataFrame:
-    """Add the tempered log-likelihood of every text in every language."""
-    sent = documents.sparkSession.sparkContext.broadcast(model)
-    own = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema.fields)
-
-    def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs, n = sent.value.runs, len(sent.value.languages)
-        for batch in batches:
-            for part in flat.slices(batch, "text", flat.STEP_BYTES // 2):
-                data, ends = flat.texts(part.column(part.schema.get_field_index("text")))
-                starts = np.concatenate([[0], ends[:-1]])
-                sums, some = np.zeros((len(part), n)), ends > starts
-                if some.any():
-                    sums[some] = np.add.reduceat(runs[_runs(data)], starts[some], axis=0, dtype=np.float64)
-                found = pa.ListArray.from_arrays(np.arange(len(part) + 1, dtype=np.int32) * n, TEMPER * sums.ravel())
-                yield pa.RecordBatch.from_arrays([*part.columns, found], [*part.schema.names, "_text"])
+def _likelihoods(column: pa.Array, model: Model) -> np.ndarray:
+    """Tempered log-likelihood of every text (rows) in every language (columns)."""
+    data, ends = flat.texts(column)
+    starts = np.concatenate([[0], ends[:-1]])
+    sums, some = np.zeros((len(column), len(model.languages))), ends > starts
+    if some.any():
+        sums[some] = np.add.reduceat(model.runs[_runs(data)], starts[some], axis=0, dtype=np.float64)
+    return TEMPER * sums
 
-    return documents.mapInArrow(scored, f"{own}, _text array<double>")
 
+def _shares(logs: np.ndarray) -> np.ndarray:
+    """Probabilities in proportion to the exponentials of each row."""
+    powers = np.exp(logs - logs.max(axis=1, keepdims=True))
+    return powers / powers.sum(axis=1, keepdims=True)
 
-def _shares(logs: Column) -> Column:
-    """Probabilities in proportion to the exponentials of an array."""
-    powers = F.transform(logs, lambda x: F.exp(x - F.array_max(logs)))
-    total = F.aggregate(powers, F.lit(0.0), lambda a, b: a + b)
-    return F.transform(powers, lambda x: x / total)
 
-
-def host_priors(scored: DataFrame, n: int) -> DataFrame:
-    """How often each host publishes each language, by the text alone.
+def host_priors(hosts: DataFrame, model: Model) -> DataFrame:
+    """Logarithm of how often each ``_host`` publishes each language, by the text alone.
 
     A host's shares lean on those of its domain, and a domain's on those of all texts,
     by the weight of PRIOR_ROWS texts.
     """
-    names = [f"n{i}" for i in range(n)]
-    shares = scored.select("_host", _shares(F.col("_text")).alias("shares"))
-    hosts = shares.groupBy("_host").agg(*(F.sum(F.col("shares")[i]).alias(c) for i, c in enumerate(names)))
-    hosts = store.materialize(hosts, "language-hosts").withColumn("domain", F.regexp_extract("_host", r"([^.]*\.)?[^.]*$", 0))
+    sent, names = hosts.sparkSession.sparkContext.broadcast(model), [f"n{i}" for i in range(len(model.languages))]
+
+    def shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in flat.slices(batch, "text", flat.STEP_BYTES // 2):
+                shares = _shares(_likelihoods(part.column(0), sent.value))
+                yield pa.RecordBatch.from_arrays([part.column(1), *map(pa.array, shares.T)], ["_host", *names])
+
+    shares = hosts.select("text", "_host").mapInArrow(shared, "_host string, " + ", ".join(f"{c} double" for c in names))
+    hosts = store.materialize(shares.groupBy("_host").agg(*(F.sum(c).alias(c) for c in names)), "language-hosts")
+    hosts = hosts.withColumn("domain", F.regexp_extract("_host", r"([^.]*\.)?[^.]*$", 0))
     total = hosts.agg(*(F.sum(c) for c in names)).first()
-    all_rows = sum(v or 0.0 for v in total) + 1e-9 * n
+    all_rows = sum(v or 0.0 for v in total) + 1e-9 * len(names)
     domains = hosts.groupBy("domain").agg(*(F.sum(c).alias(f"d{c}") for c in names))
     in_domain, in_host = sum(F.col(f"d{c}") for c in names), sum(F.col(c) for c in names)
     parts = []
@@ -133,40 +129,51 @@ def host_priors(scored: DataFrame, n: int) -> DataFrame:
     return store.materialize(hosts.join(domains, "domain").select("_host", F.array(*parts).alias("_prior")), "language-priors")
 
 
+def evidence(languages: tuple[str, ...], right: float) -> dict[str, np.ndarray]:
+    """For each language that a source may name, the log-likelihood of its naming it in texts of each language."""
+    n = len(languages)
+    other = np.log((1 - right) / max(n - 2, 1))
+    named = {x: np.full(n, other) for x in languages if x != UNKNOWN}
+    for i, x in enumerate(languages[:-1]):
+        named[x][i], named[x][-1] = np.log(right), np.log(1 / max(n - 1, 1))
+    return named
+
+
 def identify(documents: DataFrame, model: Model, declared: str = "lang", address: str = "source") -> DataFrame:
     """Add ``language``, its ``probability``, and whether the text is ``recognised``.
 
     ``declared`` and ``address`` name the columns with the declared language and with the
-    host or full address; null values there are no evidence.  Null and empty texts are
-    ``und``.  Texts are scored twice, once for the hosts' priors, which costs less than
-    keeping or moving them.
+    host or full address; null or unknown values there are no evidence.  Null and empty
+    texts are ``und``.  Texts are scored twice, once for the hosts' priors, which costs
+    less than keeping or moving them.
     """
     documents = documents.drop("language", "probability", "recognised")
-    own = documents.columns
+    own = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema.fields)
     host = F.lower(F.regexp_extract(F.coalesce(F.col(address), F.lit("")), r"^(?:[a-zA-Z]+://)?([^/?#:]*)", 1))
-    languages, n = model.languages, len(model.languages)
-    priors = host_priors(_likelihoods(documents.select("text", host.alias("_host")), model), n)
-    scored = _likelihoods(documents.withColumn("_host", host), model).join(priors, "_host", "left")
-    said, suffix = _code(F.col(declared)), F.regexp_extract("_host", r"\.([a-z]{2})$", 1)
-    country = F.coalesce(*(F.when(suffix == s, F.lit(x)) for s, x in SUFFIX_LANGUAGE.items()))
-
-    def evidence(value: Column, language: str, right: float) -> Column:
-        known = value.isin(*languages) & (F.lit(language) != UNKNOWN)
-        other = float(np.log((1 - right) / max(n - 2, 1)))
-        return F.when(known, F.when(value == language, float(np.log(right))).otherwise(other)).otherwise(0.0)
-
-    sums = [
-        F.col("_text")[i] + F.col("_prior")[i] + evidence(said, x, DECLARED_RIGHT) + evidence(country, x, SUFFIX_RIGHT)
-        for i, x in enumerate(languages)
-    ]
-    found = scored.withColumn("_sums", F.array(*sums)).withColumn("_shares", _shares(F.col("_sums")))
-    best = F.array_max("_shares")
-    names = F.array(*map(F.lit, languages))
-    empty = F.coalesce(F.length("text") == 0, F.lit(True))
-    language = F.when(empty, UNKNOWN).otherwise(names[F.array_position("_shares", best).cast("int") - 1])
-    return found.select(
-        *own, language.alias("language"), F.when(empty, 1.0).otherwise(best).alias("probability")
-    ).withColumn("recognised", (F.col("language") != UNKNOWN) & (F.col("probability") >= LEAST_PROBABILITY))
+    documents = documents.withColumn("_host", host)
+    documents = documents.join(host_priors(documents, model), "_host", "left").withColumn("_said", _code(F.col(declared)))
+    sent = documents.sparkSession.sparkContext.broadcast(model)
+
+    def fused(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = sent.value
+        languages, nothing = np.array(model.languages), np.zeros(len(model.languages))
+        said, suffix = evidence(model.languages, DECLARED_RIGHT), evidence(model.languages, SUFFIX_RIGHT)
+        for batch in batches:
+            for part in flat.slices(batch, "text", flat.STEP_BYTES // 2):
+                column = {name: part.column(i) for i, name in enumerate(part.schema.names)}
+                logs = _likelihoods(column["text"], model)
+                for i, (prior, code, name) in enumerate(zip(*(column[c].to_pylist() for c in ("_prior", "_said", "_host")), strict=True)):
+                    country = SUFFIX_LANGUAGE.get(name.rpartition(".")[2]) if "." in name else None
+                    logs[i] += np.array(prior) + said.get(code, nothing) + suffix.get(country, nothing)
+                shares = _shares(logs)
+                empty = np.array([not n for n in pc.binary_length(column["text"]).to_pylist()])
+                best = np.where(empty, len(languages) - 1, shares.argmax(axis=1))
+                sure = np.where(empty, 1.0, shares.max(axis=1))
+                rest = part.drop_columns(["_host", "_prior", "_said"])
+                found = [pa.array(languages[best].tolist(), pa.string()), pa.array(sure), pa.array((languages[best] != UNKNOWN) & (sure >= LEAST_PROBABILITY))]
+                yield pa.RecordBatch.from_arrays([*rest.columns, *found], [*rest.schema.names, "language", "probability", "recognised"])
+
+    return documents.mapInArrow(fused, f"{own}, language string, probability double, recognised boolean")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
