@@ -62,6 +62,17 @@ class Rule:
             ends.append(max(ends[-1] + 1, ends[-1] * 100 // self.percent))
         return ends
 
+    @functools.lru_cache(maxsize=None)
+    def _parts(self, i: int) -> tuple[int, int]:
+        """Parts and spare parts of a scheme; the spare ones cover the empty parts of its smallest sets."""
+        most, smallest = self.most_different(2 * self.ranges[i]), ((self.ranges[i - 1] if i else 0) + 1) * self.percent / 100
+        parts = most + 1
+        for _ in range(3):
+            empty = parts * math.exp(-smallest / parts) if most else 0
+            spare = math.ceil(empty + math.sqrt(empty))
+            parts = most + 1 + spare
+        return parts, spare
+
     def schemes(self, n: int) -> Iterator[tuple[int, int, int]]:
         """Number, parts and spare parts of each scheme in which a set of ``n`` shingles takes part.
 
@@ -70,9 +81,7 @@ class Rule:
         """
         i = int(np.searchsorted(self.ranges, n))
         while i == 0 or (self.ranges[i - 1] + 1) * self.percent <= 100 * n:
-            most = self.most_different(2 * self.ranges[i])
-            spare = math.ceil(0.01 * most + 2 * math.sqrt(0.01 * most))
-            yield i, most + 1 + spare, spare
+            yield i, *self._parts(i)
             i += 1
 
 

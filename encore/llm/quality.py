@@ -110,17 +110,40 @@ def measures(column: pa.Array, model: Model) -> dict[str, np.ndarray]:
     }
 
 
-def _fit(parts: list[tuple[np.ndarray, np.ndarray]], good: np.ndarray, steps: int = 50) -> np.ndarray:
+@dataclass(frozen=True)
+class Shares:
+    """Sparse table of how large a share of a text's features of its kind each feature is."""
+
+    texts: np.ndarray
+    features: np.ndarray
+    shares: np.ndarray
+
+    @classmethod
+    def of(cls, column: pa.Array) -> Shares:
+        data, ends = flat.texts(column)
+        found = []
+        for numbers, upto in features(data, ends, *flat.words(data, ends)):
+            counts = np.diff(upto, prepend=0)
+            keys, times = np.unique(np.repeat(np.arange(len(ends)), counts) * (2 << BITS) + numbers, return_counts=True)
+            texts = (keys >> (BITS + 1)).astype(np.int32)
+            found.append((texts, (keys & ((2 << BITS) - 1)).astype(np.int32), (times / counts[texts]).astype(np.float32)))
+        return cls(*map(np.concatenate, zip(*found, strict=True)))
+
+    def margins(self, weights: np.ndarray, texts: int) -> np.ndarray:
+        return np.bincount(self.texts, weights[self.features] * self.shares, texts)
+
+    def gradient(self, errors: np.ndarray) -> np.ndarray:
+        return np.bincount(self.features, errors[self.texts] * self.shares, 2 << BITS)
+
+
+def _fit(known: Shares, good: np.ndarray, used: np.ndarray, steps: int = 50) -> np.ndarray:
     """Weights that tell good texts from others, by full-gradient Adam steps on class-balanced log loss."""
     weights = np.zeros(2 << BITS)
     first, second = np.zeros_like(weights), np.zeros_like(weights)
-    each = np.where(good, 0.5 / max(good.sum(), 1), 0.5 / max((~good).sum(), 1))
+    each = used * np.where(good, 0.5 / max((good & used).sum(), 1), 0.5 / max((~good & used).sum(), 1))
     for step in range(1, steps + 1):
-        error = each * (1 / (1 + np.exp(-np.clip(margins(weights, parts), -50, 50))) - good)
-        gradient = 1e-7 * weights
-        for numbers, ends in parts:
-            counts = np.diff(ends, prepend=0)
-            gradient += np.bincount(numbers, np.repeat(error / np.maximum(counts, 1), counts), len(weights))
+        found = known.margins(weights, len(good))
+        gradient = known.gradient(each * (1 / (1 + np.exp(-np.clip(found, -50, 50))) - good)) + 1e-7 * weights
         first = 0.9 * first + 0.1 * gradient
         second = 0.99 * second + 0.01 * gradient**2
         weights -= 0.5 * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
@@ -154,22 +177,15 @@ def train(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) ->
     good = np.array(found["_good"].to_pylist() or [0]) == 1
     if good.all() or not good.any():
         return Model(np.zeros(2 << BITS, np.float32), 0.0, 50.0)
-    data, ends = flat.texts(found["text"].combine_chunks())
-    parts = [(numbers.astype(np.int32), at) for numbers, at in features(data, ends, *flat.words(data, ends))]
+    known = Shares.of(found["text"].combine_chunks())
     held = np.arange(len(good)) % 5 == 4
-    weights = _fit([_rows(p, ~held) for p in parts], good[~held])
+    weights = _fit(known, good, ~held)
     if good[held].all() or not good[held].any():
         held[:] = True
-    scale, shift = _calibrate(margins(weights, [_rows(p, held) for p in parts]), good[held])
+    scale, shift = _calibrate(known.margins(weights, len(good))[held], good[held])
     return Model(weights.astype(np.float32), scale, shift)
 
 
-def _rows(part: tuple[np.ndarray, np.ndarray], chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    numbers, ends = part
-    counts = np.diff(ends, prepend=0)
-    return numbers[np.repeat(chosen, counts)], np.cumsum(counts[chosen])
-
-
 def score(documents: DataFrame, model: Model) -> DataFrame:
     """Add the counts, the probability of good quality and the verdict to every document.
 
