@@ -65,9 +65,9 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> dict:
         mine = (held[slot, 0] == symbols[:-1]) & (held[slot, 1] == symbols[1:]) & ~last[:-1]
         counts = np.bincount(slot[mine], minlength=1 << SLOTS)
         frequent = np.flatnonzero(counts >= LEAST_COUNT)
-        weight = np.zeros(1 << SLOTS, np.int32)
-        weight[frequent] = counts[frequent]
-        weights = np.zeros(len(symbols) + 1, np.int32)
+        weight = np.zeros(1 << SLOTS, np.int64)
+        weight[frequent] = counts[frequent] << SLOTS | frequent  # no two pairs weigh the same
+        weights = np.zeros(len(symbols) + 1, np.int64)
         weights[1:-1] = weight[slot] * mine
         at = np.flatnonzero((weights[1:-1] > weights[:-2]) & (weights[1:-1] >= weights[2:]))
         if not len(at) or len(at) < LEAST_GAIN * len(symbols):
