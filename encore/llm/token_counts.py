@@ -36,10 +36,13 @@ def byte_letters() -> dict[str, int]:
 
 
 def vocabulary(tokenizer: str) -> list[tuple[int, ...]]:
-    """Pieces of a tokenizer file as bytes; those that end a word end with ``END``."""
+    """Pieces of a tokenizer file as bytes; those that end a word end with ``END``.
+
+    A word may also end after any other piece: the end alone is a piece that counts nothing.
+    """
     letters, model = byte_letters(), json.loads(tokenizer)["model"]
     suffix = model.get("end_of_word_suffix") or ""
-    pieces = []
+    pieces = [(END,)] if suffix else []
     for token in model["vocab"]:
         last = bool(suffix) and token.endswith(suffix)
         body = token[: -len(suffix)] if last else token
@@ -70,7 +73,7 @@ class Automaton:
         self.popped = [0] * len(whole)
         for parent, symbol, state in sorted(order, key=lambda o: depth[o[2]]):
             if whole[state]:
-                self.link[state], self.popped[state] = 0, 1
+                self.link[state], self.popped[state] = 0, int(parent > 0 or symbol != END)
                 continue
             popped, back = self.popped[parent], self.link[parent]
             while back >= 0 and back * 257 + symbol not in self.edges:

@@ -119,7 +119,8 @@ def test_word_piece_counts_equal_greedy_cutting(spark):
     def greedy(word):
         rest, n = (*word, token_counts.END), 0
         while rest:
-            rest, n = next(rest[k:] for k in range(len(rest), 0, -1) if rest[:k] in pieces), n + 1
+            cut = next(k for k in range(len(rest), 0, -1) if rest[:k] in pieces)
+            rest, n = rest[cut:], n + (rest[:cut] != (token_counts.END,))
         return n
 
     made = ["".join(rng.choice("theinrasoé") for _ in range(rng.randint(1, 12))) for _ in range(500)]
@@ -130,5 +131,5 @@ def test_word_piece_counts_equal_greedy_cutting(spark):
 
 def test_words_outside_the_vocabulary_count_as_one_piece():
     end = token_counts.END
-    small = token_counts.Automaton([(97,), (97, 98, 99, 100), (98, 99), (100, end), (97, end)])
-    assert small.count(b"abcd") == 3 and small.count(b"aa") == 2 and small.count(b"ax") == 1
+    small = token_counts.Automaton([(97,), (97, 98, 99, 100), (98, 99), (101,), (97, end), (end,)])
+    assert [small.count(w) for w in (b"abcd", b"abce", b"aa", b"ax")] == [1, 3, 2, 1]
