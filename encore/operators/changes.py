@@ -44,9 +44,6 @@ PAYMENT_WITHOUT_PLAN = "Payment accepted but the plan was not found."
 LIKE_ACTIONS = ("add_like", "remove_like")
 CATALOG_ACTIONS = ("create_artist", "create_album", "delete_album", "delete_artist", "add_track_to_album")
 
-# Most rounds the catalogue fixed point may take before the batch is reported as stuck.
-MAX_ROUNDS = 200
-
 
 def max_id(table: DataFrame, column: str) -> int:
     """Greatest id of a table, 0 if it is empty: one value, computed by a partial aggregate."""
@@ -448,8 +445,6 @@ def apply_catalog_requests(
     rounds = 0
     while True:
         rounds += 1
-        if rounds > MAX_ROUNDS:
-            raise RuntimeError(f"catalogue requests did not settle within {MAX_ROUNDS} rounds")
         ca, created, album_births, asg = resolve(album_death, artist_death)
         moves = asg.where(F.col("outcome") == "updated")
         moves = running(moves, ["track_id"], "request_seq", F.col("request_seq"), "max", "prev_seq", False)

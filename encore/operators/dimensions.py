@@ -40,28 +40,29 @@ def first_payment_date(payments: DataFrame) -> DataFrame:
     )
 
 
-def latest_payment(payments: DataFrame, pick: str = "latest") -> DataFrame:
-    """The latest payment of every paying user.
+def latest_payment(payments: DataFrame) -> DataFrame:
+    """The latest payment of every paying user as one whole row: greatest date, then greatest id.
 
-    ``pick="latest"`` takes one whole row: greatest date, then greatest id.
-    ``pick="last_row"`` keeps the older spreadsheet rule instead: the greatest date, but
-    amount and plan of the payment with the greatest id, which may be another row.
     ``max_by`` is a partial (map-side) aggregate, so a user with a very large number of
     payments does not gather them in one task.
     """
-    dated = dated_payments(payments).groupBy(F.col("user_id").alias("userid"))
-    if pick == "last_row":
-        return dated.agg(
-            F.max("payment_id").alias("payment_id"),
-            F.max("date").alias("date"),
-            F.max_by("amount", "payment_id").alias("amount"),
-            F.max_by("subscription_plan_id", "payment_id").alias("subscription_plan_id"),
-        )
-    if pick != "latest":
-        raise ValueError(f"pick must be 'latest' or 'last_row', not {pick!r}")
     row = F.struct("payment_id", "date", "amount", "subscription_plan_id")
     latest = F.max_by(row, F.struct("date", "payment_id"))
-    return dated.agg(latest.alias("p")).select("userid", "p.payment_id", "p.date", "p.amount", "p.subscription_plan_id")
+    per_user = dated_payments(payments).groupBy(F.col("user_id").alias("userid")).agg(latest.alias("p"))
+    return per_user.select("userid", "p.payment_id", "p.date", "p.amount", "p.subscription_plan_id")
+
+
+def last_known_payment_terms(payments: DataFrame) -> DataFrame:
+    """Per paying user the greatest date, and the last amount and plan that are not NULL.
+
+    The payment with the greatest id that has a value decides it, so date, amount and
+    plan may come from different payments, undated ones included.
+    """
+    def last(column: str) -> Column:
+        return F.max_by(column, F.when(F.col(column).isNotNull(), F.col("payment_id"))).alias(column)
+
+    per_user = payments.where(F.col("user_id").isNotNull()).groupBy(F.col("user_id").alias("userid"))
+    return per_user.agg(F.max("date").alias("date"), last("amount"), last("subscription_plan_id"))
 
 
 def plan_prices(plans: DataFrame) -> DataFrame:
@@ -103,9 +104,13 @@ def dim_user(
     """One row per listener with the coverage bought by their latest dated payment.
 
     Listeners who never paid keep NULL dates and are not current.  No password is output.
-    ``pick`` chooses how the latest payment is taken (see ``latest_payment``).
+    ``pick="latest"`` takes amount and plan from the latest payment, ``pick="last_known"``
+    the last ones that are not NULL (see ``last_known_payment_terms``).
     """
-    latest = latest_payment(payments, pick)
+    picks = {"latest": latest_payment, "last_known": last_known_payment_terms}
+    if pick not in picks:
+        raise ValueError(f"pick must be one of {', '.join(picks)}, not {pick!r}")
+    latest = picks[pick](payments)
     prices = plan_prices(plans)
     cov = latest.join(prices, latest["subscription_plan_id"] == prices["plan_id"], "left").select(
         "userid",
@@ -287,3 +292,10 @@ FROM b, (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS
 """
 
 DIM_PLAN_SQL = "SELECT subscription_plan_id AS subscriptionplanid, name FROM subscription_plans"
+
+LAST_KNOWN_PAYMENT_TERMS_SQL = """
+SELECT user_id AS userid, max(date) AS date,
+       arg_max(amount, payment_id) FILTER (amount IS NOT NULL) AS amount,
+       arg_max(subscription_plan_id, payment_id) FILTER (subscription_plan_id IS NOT NULL) AS subscription_plan_id
+FROM payments WHERE user_id IS NOT NULL GROUP BY user_id
+"""

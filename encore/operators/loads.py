@@ -28,12 +28,17 @@ def load_new_rows(incoming: DataFrame, stored: DataFrame, keys: list[str]) -> Da
     return null_safe_semi_or_anti(incoming, stored, keys, "left_anti")
 
 
-def _convert(text: Column, to: T.DataType) -> Column:
+def typed(text: Column, to: T.DataType) -> Column:
+    """The value that a text stands for, or NULL if the type cannot hold it exactly."""
     if isinstance(to, T.StringType):
         return text
     if isinstance(to, T.DateType):
         return F.try_to_date(text, "yyyy-MM-dd")
-    return text.try_cast(to)
+    value = text.try_cast(to)
+    if isinstance(to, T.DecimalType):
+        # A cast rounds further decimals away; only zeros may follow those that fit.
+        return F.when(~text.rlike(rf"\.[0-9]{{{to.scale}}}[0-9]*[1-9]"), value)
+    return value
 
 
 def conform_schema(staged: DataFrame, schema: T.StructType, what: str = "staged rows") -> DataFrame:
@@ -46,7 +51,7 @@ def conform_schema(staged: DataFrame, schema: T.StructType, what: str = "staged
     out = []
     for f in schema.fields:
         text = F.col(f.name)
-        value = _convert(text, f.dataType)
+        value = typed(text, f.dataType)
         bad = text.isNotNull() & value.isNull()
         message = F.concat(F.lit(f"{what}: column {f.name} cannot hold value "), text)
         out.append(F.when(bad, F.raise_error(message)).otherwise(value).cast(f.dataType).alias(f.name))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.operators.dimensions import DIM_USER_SQL, as_date, first_payment_date
+from encore.operators.dimensions import DIM_USER_SQL, as_date, dated_payments, first_payment_date
 from encore.operators.facts import DAILY_PLAYS_SQL, FACT_PLAY_SQL, FACT_SUBSCRIPTION_SQL
 
 
@@ -48,13 +48,14 @@ def monthly_revenue(fact_subscription: DataFrame, by_plan: bool = False) -> Data
 def top_tracks(daily: DataFrame, tracks: DataFrame, lo="2023-01-01", hi="2023-12-31", k: int = 10) -> DataFrame:
     """The k most-played tracks with a play date in [lo, hi], ties to the smaller trackid.
 
-    The date filter reaches the Parquet scan; the limit runs as a per-partition top-k
-    (``TakeOrderedAndProject``), so only k rows per partition reach the final merge.
+    ``daily`` may be single plays or sums of them.  They are summed per track before any
+    join, so a track with a large share of all plays is combined map-side.
     """
     totals = (
         daily.where(F.col("date").between(as_date(lo), as_date(hi)))
         .groupBy("trackid")
-        .agg(F.sum("playcount").cast("long").alias("totalplays"))
+        .agg(F.sum(F.coalesce("playcount", F.lit(0))).cast("long").alias("totalplays"))
+        .join(tracks.select("trackid"), "trackid", "left_semi")
     )
     top = totals.orderBy(F.desc("totalplays"), F.asc("trackid")).limit(k)
     ranked = top.withColumn(
@@ -153,7 +154,7 @@ def artist_popularity_trend(daily: DataFrame, tracks: DataFrame, artists: DataFr
 
     Plays are summed per (track, month) before the track and artist joins.
     """
-    per_track = daily.groupBy("trackid", *_ym()).agg(F.sum("playcount").alias("plays"))
+    per_track = daily.groupBy("trackid", *_ym()).agg(F.sum(F.coalesce("playcount", F.lit(0))).alias("plays"))
     named = (
         per_track.join(tracks.select("trackid", "artistid"), "trackid")
         .join(artists.select("artistid", "name"), "artistid")
@@ -165,6 +166,43 @@ def artist_popularity_trend(daily: DataFrame, tracks: DataFrame, artists: DataFr
     )
 
 
+def listener_cohort_retention(listeners: DataFrame, payments: DataFrame, plays: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Share of each first-payment month's listeners who play a known track in each later month.
+
+    Plays are reduced to distinct (listener, month) before the cohorts are joined, so
+    neither a busy listener nor a hot track weighs on one task.
+    """
+    first = first_payment_date(payments).join(listeners.select("userid"), "userid", "left_semi")
+    cohorts = first.select("userid", F.trunc("firstdate", "month").alias("cohort"))
+    sizes = cohorts.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+    months = plays.select("userid", "trackid", F.trunc("date", "month").alias("active")).distinct()
+    active = months.join(tracks.select("trackid"), "trackid", "left_semi").select("userid", "active").distinct()
+    kept = active.join(cohorts, "userid").where("active > cohort").groupBy("cohort", "active").agg(F.count(F.lit(1)).alias("retained"))
+    return kept.join(sizes, "cohort").select(
+        F.year("cohort").alias("cohort_year"), F.month("cohort").alias("cohort_month"), F.year("active").alias("year"),
+        F.month("active").alias("month"), "cohort_size", "retained", (F.col("retained") / F.col("cohort_size")).alias("retention"),
+    )
+
+
+def plan_switches(payments: DataFrame, listeners: DataFrame, plans: DataFrame) -> DataFrame:
+    """Listeners per month whose latest payment moved them from one plan to another.
+
+    Payments are reduced to one plan per listener and month first, so each listener's
+    window is bounded by the calendar.
+    """
+    known = (
+        dated_payments(payments)
+        .join(plans.select("subscription_plan_id"), "subscription_plan_id", "left_semi")
+        .groupBy(F.col("user_id").alias("userid"), F.trunc("date", "month").alias("month"))
+        .agg(F.max_by("subscription_plan_id", F.struct("date", "payment_id")).alias("to_plan_id"))
+        .join(listeners.select("userid"), "userid", "left_semi")
+    )
+    before = F.lag("to_plan_id").over(Window.partitionBy("userid").orderBy("month"))
+    moved = known.withColumn("from_plan_id", before).where("from_plan_id != to_plan_id")
+    by = [F.year("month").alias("year"), F.month("month").alias("month"), "from_plan_id", "to_plan_id"]
+    return moved.groupBy(*by).agg(F.count(F.lit(1)).alias("listeners"))
+
+
 # ---------------------------------------------------------------------------------------
 # The same results stated in SQL for DuckDB, over the source tables registered as views
 # under their names; the tests compare each Spark result with its statement.
@@ -249,3 +287,25 @@ SELECT a.name, CAST(year(d.date) AS INTEGER) AS year, CAST(month(d.date) AS INTE
 FROM daily d JOIN tracks t ON t.trackid = d.trackid JOIN artists a ON a.artistid = t.artistid
 GROUP BY 1, 2, 3
 """
+
+LISTENER_COHORT_RETENTION_SQL = """
+WITH c AS (SELECT user_id AS userid, date_trunc('month', min(date)) AS cohort FROM payments
+           WHERE date IS NOT NULL AND user_id IN (SELECT userid FROM listeners) GROUP BY user_id),
+a AS (SELECT DISTINCT userid, date_trunc('month', date) AS active FROM plays WHERE trackid IN (SELECT trackid FROM tracks)),
+s AS (SELECT cohort, COUNT(*) AS cohort_size FROM c GROUP BY cohort)
+SELECT CAST(year(cohort) AS INTEGER) AS cohort_year, CAST(month(cohort) AS INTEGER) AS cohort_month,
+       CAST(year(active) AS INTEGER) AS year, CAST(month(active) AS INTEGER) AS month,
+       cohort_size, COUNT(*) AS retained, COUNT(*) / cohort_size AS retention
+FROM c JOIN a USING (userid) JOIN s USING (cohort) WHERE active > cohort GROUP BY cohort, active, cohort_size
+"""
+
+PLAN_SWITCHES_SQL = """
+WITH m AS (
+  SELECT user_id, date_trunc('month', date) AS month, arg_max(subscription_plan_id, (date, payment_id)) AS plan
+  FROM payments WHERE date IS NOT NULL AND user_id IN (SELECT userid FROM listeners)
+    AND subscription_plan_id IN (SELECT subscription_plan_id FROM subscription_plans) GROUP BY ALL),
+l AS (SELECT *, lag(plan) OVER (PARTITION BY user_id ORDER BY month) AS before FROM m)
+SELECT CAST(year(month) AS INTEGER) AS year, CAST(month(month) AS INTEGER) AS month,
+       before AS from_plan_id, plan AS to_plan_id, COUNT(*) AS listeners
+FROM l WHERE before <> plan GROUP BY ALL
+"""

@@ -4,21 +4,16 @@
   ``LG_K = 14`` gives a relative standard error near 0.8%; small groups are counted in
   the sketch's exact list mode.  Sketches are mergeable, so they are built per track
   first and unioned per artist after a join of one row per track.
-* Heavy hitters use Misra-Gries summaries of ``SUMMARY_SIZE`` counters, built inside each
-  partition from Arrow batches and added across partitions; the result under-counts any
-  track by at most N / (SUMMARY_SIZE + 1), where N is the total count.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.operators.facts import distinct_plays
 
 LG_K = 14
-SUMMARY_SIZE = 4095
 
 
 def approx_monthly_active_users(known_track_plays: DataFrame) -> DataFrame:
@@ -42,39 +37,12 @@ def approx_artist_listeners(plays: DataFrame, tracks: DataFrame, artists: DataFr
     return by_artist.select("artistid", "name", "listeners")
 
 
-def misra_gries(size: int):
-    """A per-partition Misra-Gries summarizer of (trackid, playcount) Arrow batches.
-
-    Built as a closure so that Spark ships it to Python workers by value, without
-    needing this package installed there.
-    """
-
-    def summarize(batches):
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            merged = summary.add(batch.groupby("trackid")["playcount"].sum(), fill_value=0).astype("int64")
-            if len(merged) > size:
-                # Lower every counter by the (size + 1)-th largest and drop the non-positive.
-                cut = merged.nlargest(size + 1).iloc[-1]
-                merged = merged - cut
-                merged = merged[merged > 0]
-            summary = merged
-        yield pd.DataFrame({"trackid": summary.index.astype("int64"), "count": summary.values.astype("int64")})
-
-    return summarize
-
-
 def approx_top_tracks(plays: DataFrame, tracks: DataFrame, k: int = 10) -> DataFrame:
-    """k tracks with the greatest estimated total play count, with their estimates.
+    """k tracks with the greatest total play count, for the dashboards' error bounds.
 
-    Distinct plays of known tracks (NULL counts as 0) feed one summary per partition.
-    Summaries are added per track, a small shuffle of at most SUMMARY_SIZE rows per
-    partition.  Each partition's summary under-counts a track by at most its own total
-    over (SUMMARY_SIZE + 1), so the sums under-count by at most N / (SUMMARY_SIZE + 1).
+    Once repeated plays are removed, summing per track is one map-side aggregate, which
+    costs less than any summary of the plays and has no error at all.
     """
-    known = distinct_plays(plays).join(tracks.select("trackid"), "trackid", "left_semi")
-    weights = known.select("trackid", F.coalesce(F.col("playcount"), F.lit(0)).cast("long").alias("playcount"))
-    partial = weights.mapInPandas(misra_gries(SUMMARY_SIZE), "trackid long, count long")
-    merged = partial.groupBy("trackid").agg(F.sum("count").alias("totalplays"))
-    top = merged.orderBy(F.desc("totalplays"), F.asc("trackid")).limit(k)
-    return top.join(tracks.select("trackid", "title"), "trackid", "left").select("trackid", "title", "totalplays")
+    totals = distinct_plays(plays).groupBy("trackid").agg(F.sum(F.coalesce("playcount", F.lit(0))).cast("long").alias("totalplays"))
+    known = totals.join(tracks.select("trackid", "title"), "trackid")
+    return known.orderBy(F.desc("totalplays"), F.asc("trackid")).limit(k).select("trackid", "title", "totalplays")

@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.operators.dimensions import DEFAULT_AS_OF, as_date
-from encore.operators.scan import running
-
-# Start days per bucket of the two-level scans over one listener's periods.
-SPAN_BUCKET_DAYS = 64
 
 NO_SUBSCRIPTION = "No active subscription"
 EXPIRED = "Subscription expired"
@@ -41,32 +37,27 @@ def coverage_spans(subscriptions: DataFrame, listeners: DataFrame) -> DataFrame:
     """Merge each listener's overlapping or touching periods into continuous spans.
 
     Periods are the distinct (user, start, end) of known listeners with an end date not
-    before the start.  Sorted by start, a period opens a new span when it starts more
-    than one day after the greatest end seen so far for that user; spans are then the
-    groups between openings (a gaps-and-islands pass).  The running maximum and the
-    running count of openings are two-level scans (``scan.running``) over buckets of
-    start days, so a listener with a very large number of periods is still spread over
-    many tasks.
+    before the start.  They are first reduced to one row per listener and start day, the
+    greatest end and the number of periods, so a listener's window is bounded by the
+    calendar however many periods they have.  A day opens a new span when it lies more
+    than one day after the greatest end seen before it.
     """
-    periods = (
+    days = (
         subscriptions.where(F.col("end_date").isNotNull() & (F.col("end_date") >= F.col("start_date")))
         .select(F.col("user_id").alias("userid"), "start_date", "end_date")
-        .join(listeners.select("userid"), "userid", "left_semi")
         .distinct()
+        .groupBy("userid", "start_date")
+        .agg(F.max("end_date").alias("end_date"), F.count(F.lit(1)).alias("n"))
+        .join(listeners.select("userid"), "userid", "left_semi")
     )
-    # A unique, sortable position per period: start day, then length (under 2**20 days).
-    start_day = F.unix_date("start_date").cast("long")
-    ordered = periods.withColumn(
-        "pos", start_day * (1 << 20) + (F.unix_date("end_date") - F.unix_date("start_date")).cast("long")
-    )
-    width = SPAN_BUCKET_DAYS << 20
-    reached = running(ordered, ["userid"], "pos", F.unix_date("end_date"), "max", "reach", False, width=width)
-    opens = F.when(F.col("reach").isNull() | (F.unix_date("start_date") > F.col("reach") + 1), 1).otherwise(0)
-    numbered = running(reached.withColumn("opens", opens), ["userid"], "pos", F.col("opens"), "sum", "span", width=width)
+    by_day = Window.partitionBy("userid").orderBy("start_date")
+    reach = F.max("end_date").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(reach.isNull() | (F.datediff("start_date", reach) > 1), 1).otherwise(0)
+    numbered = days.withColumn("opens", opens).withColumn("span", F.sum("opens").over(by_day))
     return numbered.groupBy("userid", "span").agg(
         F.min("start_date").alias("span_start"),
         F.max("end_date").alias("span_end"),
-        F.count(F.lit(1)).alias("periods"),
+        F.sum("n").alias("periods"),
     ).select("userid", "span_start", "span_end", "periods")
 
 

@@ -13,13 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from encore.operators.loads import insert_missing
+from encore.operators.loads import insert_missing, typed
 from encore.schemas import LENGTH_LIMITS, OPERATIONAL, PRIMARY_KEYS, REFERENCES
 from encore.sources import csv, store
 from encore.sources.tables import SourceTables, conform
 
-HEADER_ERROR = "CSV header does not conform to the schema"
-
 
 def export_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> DataFrame:
     """Write each table as a CSV folder of a new version under ``root`` and commit it.
@@ -72,44 +70,40 @@ def _problems(spark: SparkSession, table: str, staged: DataFrame, parents: dict[
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def _stage(spark: SparkSession, path: str, table: str, scratch: str) -> DataFrame | None:
+def _stage(spark: SparkSession, path: str, table: str, scratch: str, without_plan: bool) -> tuple[DataFrame | None, int]:
     """Parse one CSV folder once into typed Parquet with a per-row ``_bad_value`` note.
 
-    Returns None when the header does not name the declared columns.
+    Returns the staged rows, or None when the header does not name the declared columns,
+    and the number of data records.
     """
     schema = OPERATIONAL[table]
-    raw = csv.read_text_fields(spark, path, schema)
+    given = T.StructType([f for f in schema.fields if not (without_plan and f.name == "subscription_plan_id")])
+    right, records = csv.check_header(spark, path, given)
+    if not right:
+        return None, records
+    raw = csv.read_text_fields(spark, path, given)
     notes = [F.when(F.col(csv.CORRUPT).isNotNull(), F.lit("wrong number of fields"))]
     typed_cols = []
     for f in schema.fields:
-        text = F.col(f.name)
-        if isinstance(f.dataType, T.DateType):
-            value = F.try_to_date(text, "yyyy-MM-dd")
-        elif isinstance(f.dataType, T.StringType):
-            value = text
-        else:
-            value = text.try_cast(f.dataType)
+        text = F.col(f.name) if f.name in given.names else F.lit(None).cast("string")
+        value = typed(text, f.dataType)
         notes.append(F.when(text.isNotNull() & value.isNull(), F.lit(f"{f.name} does not parse")))
-        typed_cols.append(value.alias(f.name))
+        typed_cols.append(value.cast(f.dataType).alias(f.name))
     staged = raw.select(*typed_cols, F.coalesce(*notes).alias("_bad_value"))
     target = f"{scratch}/{table}"
-    try:
-        staged.write.mode("errorifexists").parquet(target)
-    except Exception as exc:
-        if HEADER_ERROR in str(exc):
-            return None
-        raise
-    return spark.read.parquet(target)
+    staged.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target), records
 
 
-def ingest_all(spark: SparkSession, csv_root: str, store_root: str) -> DataFrame:
+def ingest_all(spark: SparkSession, csv_root: str, store_root: str, payments_without_plan: bool = False) -> DataFrame:
     """Load the nine operational tables from ``csv_root/<table>`` into the store, parents first.
 
     A table loads nothing when its file has a wrong header, a record with the wrong
     number of fields, an unparsable value, a NULL or repeated key, a string over its
     limit, or a new row whose reference names no parent row (parents as stored after
     their own load); its offending rows are written under ``<store>/_rejected/``.
-    Otherwise rows whose key is already stored are skipped and the rest appended.  Any
+    ``payments_without_plan`` says that the payments file has no plan column, which then
+    loads as NULL.  Otherwise rows whose key is already stored are skipped and the rest appended.  Any
     other read or write failure raises.  Returns (table_name, rows_read, rows_inserted,
     loaded).
     """
@@ -118,23 +112,17 @@ def ingest_all(spark: SparkSession, csv_root: str, store_root: str) -> DataFrame
     for table in OPERATIONAL:
         path = f"{store_root}/{table}"
         stored = store.read_appendable(spark, path, OPERATIONAL[table])
-        staged = _stage(spark, f"{csv_root}/{table}", table, scratch)
+        staged, records = _stage(spark, f"{csv_root}/{table}", table, scratch, payments_without_plan and table == "payments")
         if staged is None:
-            results.append((table, 0, 0, False))
+            results.append((table, records, 0, False))
             continue
         parents = {p: store.read_appendable(spark, f"{store_root}/{p}", OPERATIONAL[p]) for _, _, p in REFERENCES}
         problems = _problems(spark, table, staged, parents, stored)
-        stats = staged.agg(F.count(F.lit(1)).alias("rows")).first()
         if problems.limit(1).count() > 0:
             problems.write.mode("errorifexists").parquet(f"{store_root}/_rejected/{table}-{store.stamp()}")
-            results.append((table, int(stats["rows"]), 0, False))
+            results.append((table, records, 0, False))
             continue
         new_rows = insert_missing(staged.drop("_bad_value"), stored, PRIMARY_KEYS[table])
         inserted = store.append_load(new_rows, path)
-        results.append((table, int(stats["rows"]), inserted, True))
+        results.append((table, records, inserted, True))
     return spark.createDataFrame(results, "table_name string, rows_read long, rows_inserted long, loaded boolean")
-
-
-def read_store(spark: SparkSession, store_root: str) -> dict[str, DataFrame]:
-    """The operational tables of a store, as committed so far."""
-    return {t: store.read_appendable(spark, f"{store_root}/{t}", OPERATIONAL[t]) for t in OPERATIONAL}

@@ -45,6 +45,6 @@ def approx_artist_listeners(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_top_tracks(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    """Estimated k most-played tracks (Misra-Gries summaries)."""
+    """Estimated k most-played tracks ."""
     src = SourceTables(spark, folder)
     return sketches.approx_top_tracks(src["plays"], src["tracks"], k)

@@ -9,10 +9,13 @@ count.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from encore.operators import reports
-from encore.operators.dimensions import DEFAULT_AS_OF
+from encore.operators.dimensions import DEFAULT_AS_OF, as_date
+from encore.operators.facts import distinct_plays
 from encore.plans.star import Star
+from encore.sources.tables import SourceTables
 
 
 def monthly_active_users(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,8 +35,10 @@ def monthly_revenue_by_plan(spark: SparkSession, folder: str, as_of=DEFAULT_AS_O
 
 def top_tracks(spark: SparkSession, folder: str, lo="2023-01-01", hi="2023-12-31", k: int = 10) -> DataFrame:
     """The k most-played tracks between two dates, ranked."""
-    star = Star(spark, folder)
-    return reports.top_tracks(star.daily_plays, star.src["tracks"], lo, hi, k)
+    src = SourceTables(spark, folder)
+    # Copies of a play agree on its date, so the filter may run first and reach the scan.
+    plays = src["plays"].where(F.col("date").between(as_date(lo), as_date(hi)))
+    return reports.top_tracks(distinct_plays(plays), src["tracks"], lo, hi, k)
 
 
 def revenue_by_artist(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -67,4 +72,16 @@ def user_growth_first_payment(spark: SparkSession, folder: str) -> DataFrame:
 def artist_popularity_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Plays per artist name and calendar month."""
     star = Star(spark, folder)
-    return reports.artist_popularity_trend(star.daily_plays, star.src["tracks"], star.src["artists"])
+    return reports.artist_popularity_trend(distinct_plays(star.src["plays"]), star.src["tracks"], star.src["artists"])
+
+
+def listener_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each first-payment month's listeners who still play in each later month."""
+    src = SourceTables(spark, folder)
+    return reports.listener_cohort_retention(src["listeners"], src["payments"], src["plays"], src["tracks"])
+
+
+def plan_switches(spark: SparkSession, folder: str) -> DataFrame:
+    """Listeners per month who moved from one plan to another."""
+    src = SourceTables(spark, folder)
+    return reports.plan_switches(src["payments"], src["listeners"], src["subscription_plans"])

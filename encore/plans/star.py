@@ -118,6 +118,11 @@ def first_payment_date(spark: SparkSession, folder: str) -> DataFrame:
     return dims.first_payment_date(SourceTables(spark, folder)["payments"])
 
 
+def last_known_payment_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest date, and last known amount and plan, of every paying user."""
+    return dims.last_known_payment_terms(SourceTables(spark, folder)["payments"])
+
+
 def latest_payment(spark: SparkSession, folder: str) -> DataFrame:
     """The latest payment row per paying user id."""
     return dims.latest_payment(SourceTables(spark, folder)["payments"])

@@ -70,6 +70,35 @@ def load_csv_table(spark: SparkSession, path: str, schema: T.StructType, what: s
     bad_shape = F.col(CORRUPT).isNotNull()
     checked = raw.withColumn(
         CORRUPT,
-        F.when(bad_shape, F.raise_error(F.concat(F.lit(f"{what}: record has the wrong number of fields: "), F.col(CORRUPT)))),
+        F.when(bad_shape, F.raise_error(F.lit(f"{what}: a record under {path} has the wrong number of fields"))),
     )
     return conform_schema(checked.where(F.col(CORRUPT).isNull()).drop(CORRUPT), schema, what)
+
+
+def check_header(spark: SparkSession, path: str, schema: T.StructType) -> tuple[bool, int]:
+    """Whether every file under ``path`` starts with the declared column names, in any case, and the number of data records."""
+    text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields]).add(CORRUPT, T.StringType())
+    records = spark.read.schema(text).options(**READ_OPTIONS | {"header": "false"}).csv(path)
+    named = F.col(CORRUPT).isNull()
+    for name in schema.fieldNames():
+        named &= F.lower(name).eqNullSafe(name.lower())
+    # Reading names the columns used, so that Spark parses whole records.
+    found = records.select(named.alias("named"), F.input_file_name().alias("file")).agg(
+        F.count_if("named").alias("headers"), F.count_distinct("file").alias("files"), F.count(F.lit(1)).alias("records")
+    ).first()
+    return found["headers"] >= found["files"], found["records"] - found["files"]
+
+
+def load_payments_without_plan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Typed payments from a file in the layout that names no plan; the plan is NULL.
+
+    ``schema`` is that of the full table.  A file with any other header is refused, the
+    full layout included.
+    """
+    given = T.StructType([f for f in schema.fields if f.name != "subscription_plan_id"])
+    right, _ = check_header(spark, path, given)
+    if not right:
+        raise ValueError(f"the header under {path} is not {', '.join(given.fieldNames())}")
+    loaded = load_csv_table(spark, path, given, "payments without plan")
+    plan = F.lit(None).cast(schema["subscription_plan_id"].dataType).alias("subscription_plan_id")
+    return loaded.select(*(plan if f.name == "subscription_plan_id" else f.name for f in schema.fields))

@@ -65,10 +65,10 @@ def test_dim_user_coverage_edges(spark):
     assert "password" not in dimensions.dim_user(*(star.Star(spark, folder).src[t] for t in ("listeners", "payments", "subscription_plans"))).columns
 
 
-def test_last_row_pick_mixes_rows(spark):
+def test_last_known_pick_mixes_rows(spark):
     src = star.Star(spark, _folder()).src
     got = {r["userid"]: r for r in dimensions.dim_user(
-        src["listeners"], src["payments"], src["subscription_plans"], as_of=D(2024, 3, 1), pick="last_row"
+        src["listeners"], src["payments"], src["subscription_plans"], as_of=D(2024, 3, 1), pick="last_known"
     ).collect()}
     assert (got[1]["startdate"], got[1]["enddate"], got[1]["iscurrent"]) == (D(2024, 1, 10), D(2024, 2, 9), False)
 

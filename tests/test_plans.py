@@ -42,4 +42,5 @@ def test_play_scan_reads_only_needed_columns(spark, sf):
 def test_date_filter_reaches_the_scan(spark, sf):
     text = plan_text(reporting.top_tracks(spark, sf))
     scans = [line for line in text.splitlines() if "FileScan parquet" in line and "plays.parquet" in line]
-    assert any("PushedFilters" in s and "date" in s.split("PushedFilters")[1] for s in scans)
+    pushed = [s.split("PushedFilters: [")[1].split("]")[0] for s in scans]
+    assert pushed and all("GreaterThanOrEqual(date" in p and "LessThanOrEqual(date" in p for p in pushed)

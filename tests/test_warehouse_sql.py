@@ -9,6 +9,7 @@ from tests.conftest import assert_same
 CASES = [
     ("first_payment_date", star.first_payment_date, dimensions.FIRST_PAYMENT_DATE_SQL),
     ("latest_payment", star.latest_payment, dimensions.LATEST_PAYMENT_SQL),
+    ("last_known_payment_terms", star.last_known_payment_terms, dimensions.LAST_KNOWN_PAYMENT_TERMS_SQL),
     ("payment_coverage", star.payment_coverage, dimensions.PAYMENT_COVERAGE_SQL),
     ("dim_user", star.dim_user, dimensions.DIM_USER_SQL),
     ("dim_user_history", star.dim_user_history, dimensions.DIM_USER_HISTORY_SQL),
@@ -32,6 +33,8 @@ CASES = [
     ("user_growth", reporting.user_growth, reports.USER_GROWTH_SQL),
     ("user_growth_first_payment", reporting.user_growth_first_payment, reports.USER_GROWTH_FIRST_PAYMENT_SQL),
     ("artist_popularity_trend", reporting.artist_popularity_trend, reports.ARTIST_POPULARITY_TREND_SQL),
+    ("listener_cohort_retention", reporting.listener_cohort_retention, reports.LISTENER_COHORT_RETENTION_SQL),
+    ("plan_switches", reporting.plan_switches, reports.PLAN_SWITCHES_SQL),
 ]
 
 
