@@ -39,6 +39,7 @@ def slices(batch: pa.RecordBatch, column: str, most: int = STEP_BYTES) -> Iterat
         stop = max(start + 1, int(np.searchsorted(ends, before + most, side="right")))
         yield batch.slice(start, stop - start)
         start = stop
+    pa.default_memory_pool().release_unused()  # a worker that waits for its next task holds no spare memory
 
 
 def mix(hashes: np.ndarray) -> np.ndarray:

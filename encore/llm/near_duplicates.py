@@ -31,7 +31,8 @@ from encore.llm.words import gather
 from encore.sources import store
 
 ENTRY = np.dtype([("key", "<u8"), ("member", "<i8"), ("before", "<u4")])
-FLUSH = 1 << 19
+FLUSH = 1 << 18
+SLICE_BYTES = 1 << 20
 SMALL_BUCKET = 8
 LEVELS = 6
 WORDS = 8  # longs in a sketch
@@ -196,7 +197,7 @@ def _signed(batches: Iterable[pa.RecordBatch], rule: Rule, parts: int) -> Iterat
         return pa.RecordBatch.from_arrays([pa.array(owner[begins]), pa.array(blobs, pa.binary()), *empty], schema=_SENT)
 
     for batch in batches:
-        for part in flat.slices(batch, "text"):
+        for part in flat.slices(batch, "text", SLICE_BYTES):
             hashes, ends, members, sketches = _sets(part.column(1), rule.width)
             sizes, n = np.diff(ends, prepend=0), len(part)
             sketch = pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * WORDS, sketches)
@@ -205,7 +206,7 @@ def _signed(batches: Iterable[pa.RecordBatch], rule: Rule, parts: int) -> Iterat
             yield pa.RecordBatch.from_arrays([spread, pa.nulls(n, pa.binary()), *own], schema=_SENT)
             _, first = np.unique(members, return_index=True)
             new = np.array([i for i in first if sizes[i] and members[i] not in known], np.int64)
-            if len(known) < FLUSH:
+            if len(known) < FLUSH // 2:
                 known.update(members[new].tolist())
             entries += _entries(gather(hashes, ends[new] - sizes[new], sizes[new]), np.cumsum(sizes[new]), members[new], rule)
             if sum(map(len, entries)) >= FLUSH:
@@ -277,7 +278,7 @@ def _joined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _blobs(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in flat.slices(batch, "text"):
+        for part in flat.slices(batch, "text", SLICE_BYTES):
             hashes, ends, members, _ = _sets(part.column(0), width)
             blobs = [hashes[a:b].tobytes() for a, b in zip([0, *ends[:-1]], ends, strict=True)]
             yield pa.RecordBatch.from_arrays([pa.array(members), pa.array(blobs, pa.binary())], ["member", "hashes"])

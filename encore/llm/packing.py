@@ -83,6 +83,7 @@ def _pieces(batches: Iterable[pa.RecordBatch], tokenizer: str, end: int, longest
                 yield _batch(rows, batch.schema.field(0).type, ids)
                 rows, size = [], 0
         yield _batch(rows, batch.schema.field(0).type, ids)
+        pa.default_memory_pool().release_unused()
 
 
 def _batch(rows: list[tuple], key: pa.DataType, ids: bool) -> pa.RecordBatch:

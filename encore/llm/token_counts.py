@@ -22,7 +22,7 @@ from encore.llm.words import segments
 
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 END = 256
-KNOWN_WORDS = 800_000
+KNOWN_WORDS = 400_000
 
 
 def byte_letters() -> dict[str, int]:

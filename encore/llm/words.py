@@ -16,8 +16,8 @@ import numpy as np
 
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-SLICE_CHARS = 1 << 20
-KNOWN_WORDS = 800_000
+SLICE_CHARS = 1 << 19
+KNOWN_WORDS = 400_000
 
 
 class _Index(dict):
