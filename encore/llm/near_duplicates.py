@@ -36,6 +36,7 @@ SLICE_BYTES = 1 << 20
 SMALL_BUCKET = 8
 LEVELS = 6
 WORDS = 8  # longs in a sketch
+LONG_BITS = 8192  # of the sketches that spare long sets the journey
 BROADCAST_ROWS = 1_000_000
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -280,8 +281,11 @@ def _blobs(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordB
     for batch in batches:
         for part in flat.slices(batch, "text", SLICE_BYTES):
             hashes, ends, members, _ = _sets(part.column(0), width)
-            blobs = [hashes[a:b].tobytes() for a, b in zip([0, *ends[:-1]], ends, strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array(members), pa.array(blobs, pa.binary())], ["member", "hashes"])
+            own = [hashes[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
+            parity = [np.bincount((h & np.uint64(LONG_BITS - 1)).astype(np.int64), minlength=LONG_BITS).astype(np.uint8) & 1 for h in own]
+            sketches = pa.array([np.packbits(p).view(np.int64) for p in parity], pa.list_(pa.int64()))
+            columns = [pa.array(members), pa.array([len(h) for h in own], pa.int64()), sketches, pa.array([h.tobytes() for h in own], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["member", "n", "sketch", "hashes"])
 
 
 def _alike(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -314,8 +318,14 @@ def _links(documents: DataFrame, sets: DataFrame, pairs: DataFrame, rule: Rule)
     if texts.count() <= BROADCAST_ROWS:
         texts = F.broadcast(texts)
     chosen = documents.join(texts, documents["doc_id"].eqNullSafe(texts["_id"]), "left_semi").select("text")
-    blobs = chosen.mapInArrow(lambda b: _blobs(b, rule.width), "member long, hashes binary")
+    blobs = chosen.mapInArrow(lambda b: _blobs(b, rule.width), "member long, n long, sketch array<long>, hashes binary")
     blobs = store.materialize(blobs.dropDuplicates(["member"]), "near-sets")
+    # Short sketches of long sets prove little; longer ones do before the sets themselves move.
+    for end in ("a", "b"):
+        pairs = pairs.join(_of(blobs, end), end)
+    bits = F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    apart = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
+    pairs = pairs.where(apart * (100 + rule.percent) <= (F.col("n_a") + F.col("n_b")) * (100 - rule.percent)).select("a", "b")
     for end in ("a", "b"):
         pairs = pairs.join(blobs.select(F.col("member").alias(end), F.col("hashes").alias(f"hashes_{end}")), end)
     pairs = pairs.select("a", "b", "hashes_a", "hashes_b")
