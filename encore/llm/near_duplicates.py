@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import functools
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -277,15 +277,23 @@ def _joined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from done()
 
 
-def _blobs(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _long_sketches(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for members, own in _by_text(batches, width):
+        parity = [np.bincount((h & np.uint64(LONG_BITS - 1)).astype(np.int64), minlength=LONG_BITS).astype(np.uint8) & 1 for h in own]
+        sketches = pa.array([np.packbits(p).view(np.int64) for p in parity], pa.list_(pa.int64()))
+        yield pa.RecordBatch.from_arrays([members, pa.array([len(h) for h in own], pa.int64()), sketches], ["member", "n", "sketch"])
+
+
+def _hashes(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for members, own in _by_text(batches, width):
+        yield pa.RecordBatch.from_arrays([members, pa.array([h.tobytes() for h in own], pa.binary())], ["member", "hashes"])
+
+
+def _by_text(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
     for batch in batches:
         for part in flat.slices(batch, "text", SLICE_BYTES):
             hashes, ends, members, _ = _sets(part.column(0), width)
-            own = [hashes[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
-            parity = [np.bincount((h & np.uint64(LONG_BITS - 1)).astype(np.int64), minlength=LONG_BITS).astype(np.uint8) & 1 for h in own]
-            sketches = pa.array([np.packbits(p).view(np.int64) for p in parity], pa.list_(pa.int64()))
-            columns = [pa.array(members), pa.array([len(h) for h in own], pa.int64()), sketches, pa.array([h.tobytes() for h in own], pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["member", "n", "sketch", "hashes"])
+            yield pa.array(members), [hashes[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
 
 
 def _alike(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -310,24 +318,33 @@ def _of(sets: DataFrame, end: str) -> DataFrame:
     return sets.select(F.col("member").alias(end), F.col("n").alias(f"n_{end}"), F.col("sketch").alias(f"sketch_{end}"))
 
 
-def _links(documents: DataFrame, sets: DataFrame, pairs: DataFrame, rule: Rule) -> DataFrame:
-    """Those of the candidate pairs whose sets are alike, found by comparing the sets."""
-    pairs = store.materialize(pairs, "near-pairs")
+def _at_ends(documents: DataFrame, sets: DataFrame, pairs: DataFrame, made: Callable, schema: str) -> DataFrame:
+    """What ``made`` derives from the texts of the sets in pairs, one row per set."""
     ends = pairs.select(F.col("a").alias("member")).union(pairs.select("b")).distinct()
     texts = store.materialize(sets.join(ends, "member", "left_semi").select(F.col("doc_id").alias("_id")).distinct(), "near-texts")
     if texts.count() <= BROADCAST_ROWS:
         texts = F.broadcast(texts)
     chosen = documents.join(texts, documents["doc_id"].eqNullSafe(texts["_id"]), "left_semi").select("text")
-    blobs = chosen.mapInArrow(lambda b: _blobs(b, rule.width), "member long, n long, sketch array<long>, hashes binary")
-    blobs = store.materialize(blobs.dropDuplicates(["member"]), "near-sets")
-    # Short sketches of long sets prove little; longer ones do before the sets themselves move.
+    return store.materialize(chosen.mapInArrow(made, schema).dropDuplicates(["member"]), "near-sets")
+
+
+def _links(documents: DataFrame, sets: DataFrame, pairs: DataFrame, rule: Rule) -> DataFrame:
+    """Those of the candidate pairs whose sets are alike, found by comparing the sets.
+
+    Short sketches of long sets prove little, so longer ones discard pairs before the
+    sets of the remaining ones move.
+    """
+    pairs = store.materialize(pairs, "near-pairs")
+    sketches = _at_ends(documents, sets, pairs, lambda b: _long_sketches(b, rule.width), "member long, n long, sketch array<long>")
     for end in ("a", "b"):
-        pairs = pairs.join(_of(blobs, end), end)
+        pairs = pairs.join(_of(sketches, end), end)
     bits = F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
     apart = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
     pairs = pairs.where(apart * (100 + rule.percent) <= (F.col("n_a") + F.col("n_b")) * (100 - rule.percent)).select("a", "b")
+    pairs = store.materialize(pairs, "near-pairs")
+    hashes = _at_ends(documents, sets, pairs, lambda b: _hashes(b, rule.width), "member long, hashes binary")
     for end in ("a", "b"):
-        pairs = pairs.join(blobs.select(F.col("member").alias(end), F.col("hashes").alias(f"hashes_{end}")), end)
+        pairs = pairs.join(hashes.select(F.col("member").alias(end), F.col("hashes").alias(f"hashes_{end}")), end)
     pairs = pairs.select("a", "b", "hashes_a", "hashes_b")
     return pairs.mapInArrow(lambda b: _alike(b, rule.percent), "a long, b long")
 
