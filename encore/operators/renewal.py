@@ -2,25 +2,24 @@
 
 Every dated payment of a listener with a known coverage end is one example.  Its label
 is whether the listener's next payment (on a later day) comes no later than
-``GRACE_DAYS`` after the coverage end; it is unknown while that moment lies beyond the
-last payment day in the data.  Features describe the payment and the listener as they
-stood on the payment day or, for listening, in the ``RECENT_DAYS`` before coverage ends:
+``GRACE_DAYS`` after the coverage end.  Renewed or not, it is labelled only once that
+moment lies within the payment days of the data: labelling early renewals before would
+leave out those who do not renew.  The prediction is made at the end of the payment day,
+and its features use nothing later:
 
 * months bought (amount over monthly price) and the price;
 * payments before this one, and days since the first payment;
-* plays in the last ``RECENT_DAYS`` of coverage.
+* plays in the last ``RECENT_DAYS`` up to the payment day.
 
 Per-listener sequences (next payment day, payments so far, plays in a window) are
 running aggregates over one row per listener and day, computed with the two-level scan
 of ``encore.operators.scan`` so a listener with very many payments or plays is spread
 over many tasks.  The model is Spark ML logistic regression on standardised features,
-trained on examples whose coverage ended before a split day and scored on the rest.
+trained on all labelled examples, and scores coverages whose outcome is still open.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -46,7 +45,10 @@ def _day(col: str) -> F.Column:
 
 
 def renewal_examples(payments: DataFrame, plans: DataFrame, listeners: DataFrame, plays: DataFrame) -> DataFrame:
-    """One row per dated payment of a listener with a coverage end: features and label."""
+    """One row per dated payment of a listener with a coverage end: features and label.
+
+    ``is_open`` marks those that may still go either way.
+    """
     known = listeners.select(F.col("userid").alias("user_id"))
     cov = (
         payment_coverage(payments, plans)
@@ -64,31 +66,31 @@ def renewal_examples(payments: DataFrame, plans: DataFrame, listeners: DataFrame
     first = days.groupBy("user_id").agg(F.min("d").alias("first_day"))
     last_day = payments.agg(F.max(_day("date"))).first()[0]
 
-    # Plays in (end - RECENT_DAYS, end]: running play totals per listener and day, read
+    # Plays in (day - RECENT_DAYS, day]: running play totals per listener and day, read
     # at the two edges of each window.
     play_days = plays.groupBy(F.col("userid").alias("user_id"), _day("date").alias("d")).agg(
         F.count(F.lit(1)).alias("plays")
     )
-    edges = cov.select("user_id", (_day("enddate")).alias("d")).unionByName(
-        cov.select("user_id", (_day("enddate") - RECENT_DAYS).alias("d"))
+    edges = cov.select("user_id", _day("date").alias("d")).unionByName(
+        cov.select("user_id", (_day("date") - RECENT_DAYS).alias("d"))
     ).distinct()
     points = play_days.join(edges.withColumn("edge", F.lit(True)), ["user_id", "d"], "full_outer")
     totals = running(
         points, ["user_id"], "d", F.coalesce(F.col("plays"), F.lit(0)), "sum", "upto", True, width=DAY_BUCKET
     ).where(F.col("edge")).select("user_id", "d", F.coalesce("upto", F.lit(0)).alias("upto"))
-    hi = totals.withColumnRenamed("d", "end_day").withColumnRenamed("upto", "hi")
-    lo = totals.withColumn("end_day", F.col("d") + RECENT_DAYS).drop("d").withColumnRenamed("upto", "lo")
+    hi = totals.withColumnRenamed("upto", "hi")
+    lo = totals.withColumn("d", F.col("d") + RECENT_DAYS).withColumnRenamed("upto", "lo")
 
     ex = (
         cov.withColumn("d", _day("date")).withColumn("end_day", _day("enddate"))
         .join(days.select("user_id", "d", "next_day", "prior"), ["user_id", "d"], "left")
         .join(first, "user_id", "left")
-        .join(hi, ["user_id", "end_day"], "left")
-        .join(lo, ["user_id", "end_day"], "left")
+        .join(hi, ["user_id", "d"], "left")
+        .join(lo, ["user_id", "d"], "left")
         .withColumn("last_day", F.lit(last_day).cast("long"))
     )
     renewed = F.col("next_day").isNotNull() & (F.col("next_day") <= F.col("end_day") + GRACE_DAYS)
-    observable = renewed | (F.col("end_day") + GRACE_DAYS <= F.col("last_day"))
+    closed = F.col("end_day") + GRACE_DAYS <= F.col("last_day")
     return ex.select(
         "payment_id", F.col("user_id").alias("userid"), "date", "enddate",
         (F.col("amount") / F.col("price")).cast("double").alias("months"),
@@ -96,7 +98,8 @@ def renewal_examples(payments: DataFrame, plans: DataFrame, listeners: DataFrame
         F.coalesce("prior", F.lit(0)).cast("double").alias("prior_payments"),
         (F.col("d") - F.col("first_day")).cast("double").alias("tenure_days"),
         (F.coalesce("hi", F.lit(0)) - F.coalesce("lo", F.lit(0))).cast("double").alias("recent_plays"),
-        F.when(observable, renewed.cast("double")).alias("label"),
+        F.when(closed, renewed.cast("double")).alias("label"),
+        (~closed & ~renewed).alias("is_open"),
     )
 
 
@@ -142,24 +145,18 @@ def auc(scored: DataFrame) -> float:
 
 
 def predict_renewal(
-    payments: DataFrame, plans: DataFrame, listeners: DataFrame, plays: DataFrame,
-    split: dt.date | None = None,
+    payments: DataFrame, plans: DataFrame, listeners: DataFrame, plays: DataFrame
 ) -> tuple[DataFrame, PipelineModel]:
-    """Train on examples whose coverage ended before ``split`` (default: the year before
-    the last payment day) and score every listener's latest coverage.
+    """Train on the settled examples and score listeners whose latest coverage is still open.
 
-    Returns (predictions, model); predictions hold one row per paying listener with a
-    coverage end: userid, payment_id, date, enddate, renewal_probability, will_renew.
+    Returns (predictions, model); predictions hold one row per such listener: userid,
+    payment_id, date, enddate, renewal_probability, will_renew.
     """
     # Written once to the shared work folder: training reads the examples several times.
     examples = materialize(renewal_examples(payments, plans, listeners, plays), "renewal-examples")
-    if split is None:
-        last = payments.agg(F.max("date")).first()[0]
-        split = last - dt.timedelta(days=365) if last else dt.date.today()
-    # Train only on examples whose label was settled before the split day.
-    model = fit_renewal(examples.where(F.date_add("enddate", GRACE_DAYS) < F.lit(split)))
+    model = fit_renewal(examples)
     latest = examples.groupBy("userid").agg(F.max_by("payment_id", F.struct("date", "payment_id")).alias("payment_id"))
-    current = examples.join(latest, ["userid", "payment_id"], "left_semi")
+    current = examples.where("is_open").join(latest, ["userid", "payment_id"], "left_semi")
     scored = score(model, current)
     return scored.select(
         "userid", "payment_id", "date", "enddate", "renewal_probability",

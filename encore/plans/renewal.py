@@ -9,10 +9,10 @@ from encore.sources.tables import SourceTables
 
 
 def predict_renewal(spark: SparkSession, folder: str) -> DataFrame:
-    """For every paying listener's latest coverage, the probability of paying again in time.
+    """For every listener whose latest coverage may still be renewed, the probability that it is.
 
     Trains a logistic regression on the payment history of ``folder`` (see
-    ``encore.operators.renewal``) and scores the latest coverage of each listener.
+    ``encore.operators.renewal``) and scores the latest coverage of each listener whose outcome is open.
     """
     src = SourceTables(spark, folder)
     predictions, _ = renewal.predict_renewal(src["payments"], src["subscription_plans"], src["listeners"], src["plays"])

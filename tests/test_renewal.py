@@ -1,4 +1,4 @@
-"""Renewal prediction ranks held-out renewals well and scores every paying listener once."""
+"""Renewal prediction ranks held-out renewals well and scores every open coverage once."""
 
 import datetime as dt
 
@@ -27,6 +27,7 @@ def test_examples_match_a_direct_count(spark, odd):
     ex = renewal.renewal_examples(src["payments"], src["subscription_plans"], src["listeners"], src["plays"])
     rows = {r["payment_id"]: r for r in ex.collect()}
     pays = [r for r in src["payments"].collect() if r["user_id"] is not None and r["date"] is not None]
+    last = max(r["date"] for r in src["payments"].collect() if r["date"] is not None)
     by_user = {}
     for p in pays:
         by_user.setdefault(p["user_id"], []).append(p["date"])
@@ -38,14 +39,31 @@ def test_examples_match_a_direct_count(spark, odd):
         assert r["prior_payments"] == sum(1 for d in dates if d < r["date"])
         later = [d for d in dates if d > r["date"]]
         renewed = bool(later) and min(later) <= r["enddate"] + dt.timedelta(days=renewal.GRACE_DAYS)
-        if r["label"] is not None:
-            assert r["label"] == float(renewed)
-        window = [d for d in plays_by_user.get(r["userid"], []) if r["enddate"] - dt.timedelta(days=renewal.RECENT_DAYS) < d <= r["enddate"]]
+        closed = r["enddate"] + dt.timedelta(days=renewal.GRACE_DAYS) <= last
+        assert r["label"] == (float(renewed) if closed else None)
+        assert r["is_open"] == (not closed and not renewed)
+        window = [d for d in plays_by_user.get(r["userid"], []) if r["date"] - dt.timedelta(days=renewal.RECENT_DAYS) < d <= r["date"]]
         assert r["recent_plays"] == len(window)
 
 
-def test_one_prediction_per_paying_listener(spark, sf):
+def test_features_use_nothing_after_the_prediction_day(spark, sf):
+    src = SourceTables(spark, sf)
+    day = F.lit(dt.date(2023, 6, 30))
+    features = ["payment_id", *renewal.FEATURES]
+
+    def known(payments, plays):
+        ex = renewal.renewal_examples(payments, src["subscription_plans"], src["listeners"], plays)
+        return sorted(map(tuple, ex.where(F.col("date") <= day).select(features).collect()))
+
+    then = known(src["payments"].where(F.col("date") <= day), src["plays"].where(F.col("date") <= day))
+    assert then == known(src["payments"], src["plays"])
+    assert any(row[-1] > 0 for row in then)
+
+
+def test_one_prediction_per_open_coverage(spark, sf):
     preds = predict_renewal(spark, sf)
     assert preds.count() == preds.select("userid").distinct().count() > 0
     lo, hi = preds.agg(F.min("renewal_probability"), F.max("renewal_probability")).first()
     assert 0.0 <= lo <= hi <= 1.0
+    last = SourceTables(spark, sf)["payments"].agg(F.max("date")).first()[0]
+    assert preds.where(F.date_add("enddate", renewal.GRACE_DAYS) <= F.lit(last)).isEmpty()
