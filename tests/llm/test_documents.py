@@ -118,6 +118,11 @@ def test_private_data_spans_and_redaction(spark):
     assert rows[2].text == "card [CARD], not 4111 1111 1111 1112" and rows[8].text is None
 
 
+def test_a_named_secret_needs_no_digit():
+    text = "password: correct-horse-battery"  # made up for this test
+    assert private_data.redacted(text, private_data.spans(text)) == "password: [SECRET]"
+
+
 PAGE = (
     "<html><head><title>T</title><style>p{}</style></head><body><nav><ul><li><a href='/'>Menu</a></ul></nav>"
     "<div class='ad'>Buy</div>%s<div id='comments'><p>Nice text, I agree with all of it</p></div><footer>End</footer></body></html>"
