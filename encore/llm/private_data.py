@@ -24,12 +24,25 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+IBAN = re.compile(r"(?<![A-Za-z0-9])([A-Z]{2})[0-9]{2}(?=((?: ?[A-Z0-9]){11,30}))")
+WORD_PART = re.compile(r"[A-Za-z0-9]")
 ID_NUMBER = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 SECRET = re.compile(r"[=:]\s{0,3}[\"']?([A-Za-z0-9+/_.~-]{12,})")
 NAMES_SECRET = re.compile(r"(?:password|passwd|pwd|token|secret|api[ _-]?key|access[ _-]?key)[\"']?\s{0,3}$", re.IGNORECASE)
 NAMES_ID = re.compile(r"\b(?:ssn|social security|national id|tax id|id number)\b", re.IGNORECASE)
 
+# Characters of an IBAN by its country.
+IBAN_LENGTH = {
+    code: length
+    for length, codes in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+        29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for code in codes.split()
+}
+
 SPANS = "array<struct<kind:string,start:int,end:int,score:double>>"
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))
 _NOT_DIGIT = {c: None for c in map(ord, " ().-+")}
@@ -60,6 +73,24 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", done)
 
 
+def ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Spans of valid IBANs, which capital words or numbers may follow.
+
+    The country fixes where one ends; for countries not listed, every end of a group is tried, the last first.
+    """
+    done = 0
+    for m in IBAN.finditer(text):
+        if m.start() < done:
+            continue
+        ends = [i + 1 for i in range(m.start(), m.end(2)) if text[i] != " "]
+        length = IBAN_LENGTH.get(m[1])
+        for end in ends[length - 1 : length] if length else ends[:13:-1]:
+            if not WORD_PART.match(text, end) and mod_97(text[m.start() : end].replace(" ", "")):
+                yield m.start(), end
+                done = end
+                break
+
+
 def spans(text: str) -> list[tuple[str, int, int, float]]:
     """Kind, start, end and score of every span that scores enough, by kind and then by start."""
     found: dict[str, list[tuple[int, int, float]]] = {kind: [] for kind in KINDS}
@@ -76,9 +107,7 @@ def spans(text: str) -> list[tuple[str, int, int, float]]:
             for m in PHONE.finditer(text):
                 if 8 <= len(m[0].translate(_NOT_DIGIT)) <= 15:
                     found["phone"].append((*m.span(), 0.8))
-        for m in IBAN.finditer(text):
-            if mod_97(m[0].replace(" ", "")):
-                found["iban"].append((*m.span(), 1.0))
+        found["iban"] = [(a, b, 1.0) for a, b in ibans(text)]
         for m in ID_NUMBER.finditer(text):
             near = NAMES_ID.search(text, max(0, m.start() - NEARBY), m.end() + NEARBY)
             found["id_number"].append((*m.span(), 0.4 + 0.5 * bool(near)))

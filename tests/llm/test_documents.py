@@ -123,6 +123,15 @@ def test_a_named_secret_needs_no_digit():
     assert private_data.redacted(text, private_data.spans(text)) == "password: [SECRET]"
 
 
+def test_an_iban_ends_where_its_country_says():
+    # Sample numbers; DE00 has a wrong checksum, and ZZ is no country.
+    text = "DE89370400440532013000 BIC X, DE89 3704 0044 0532 0130 00 EUR 100 GB82 WEST 1234 5698 7654 32 DE00 3704 0044 0532 0130 00 NO93 8601 1117 947 OK"
+    expected = "[IBAN] BIC X, [IBAN] EUR 100 [IBAN] DE00 3704 0044 0532 0130 00 [IBAN] OK"
+    assert private_data.redacted(text, private_data.spans(text)) == expected
+    unlisted = "ZZ%02d 1234 5678 9012 345" % next(n for n in range(2, 99) if private_data.mod_97(f"ZZ{n:02d}123456789012345"))
+    assert list(private_data.ibans(f"{unlisted} EUR")) == [(0, len(unlisted))]
+
+
 PAGE = (
     "<html><head><title>T</title><style>p{}</style></head><body><nav><ul><li><a href='/'>Menu</a></ul></nav>"
     "<div class='ad'>Buy</div>%s<div id='comments'><p>Nice text, I agree with all of it</p></div><footer>End</footer></body></html>"
