@@ -1,10 +1,9 @@
 """The main text of web pages.
 
 The standard library's parser streams a page's tags and text into lines, one for each
-block of the page.  Lines have a ratio of text to tags; smoothed over their neighbours,
-it is high in articles and low in lists of links.  Lines above a threshold select the
-regions of the page that hold them, and a region gives all its lines but those of
-menus, notices, adverts, forms and comments.
+block of the page.  Menus, notices, adverts, forms and comments are left out.  What else
+stands in the page's articles is its main text.  Where no article is marked, all lines
+are, except for unmarked menus: runs of links with a low ratio of text to tags.
 """
 
 from __future__ import annotations
@@ -12,8 +11,8 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
+from itertools import groupby
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,32 +31,29 @@ APART_NAMES = re.compile(
     re.IGNORECASE,
 )
 APART_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert form menu".split())
-WEIGHTS = np.exp(-0.5 * np.arange(-2, 3) ** 2)
-
-
-def _spread(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Weighted sum over each value's neighbours."""
-    half = len(weights) // 2
-    return np.convolve(values, weights)[half : half + len(values)]
+MENU_LINKS = 3
+MENU_RATIO = 10.0  # characters per tag; titles of works in a list of sources have more
 
 
 class Lines(HTMLParser):
-    """Collects a page's lines: text, number of tags, region, and whether the line stands apart."""
+    """Collects a page's lines: text, number of tags, region, and its links if it has no other words."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool, int]] = [("", False, False, 0)]  # tag, hidden, apart, region
-        self.regions = 0
-        self.lines: list[tuple[str, int, int]] = []
+        self.open: list[tuple[str, bool, bool, int, int]] = [("", False, False, 0, 0)]  # tag, hidden, apart, region, link
+        self.regions = self.anchors = 0
+        self.lines: list[tuple[str, int, int, set[int]]] = []
         self.parts: list[str] = []
         self.tags = 1
+        self.links: set[int] = set()
+        self.plain = False
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.lines.append((text, self.tags, self.open[-1][3]))
+            self.lines.append((text, self.tags, self.open[-1][3], set() if self.plain else self.links))
         if self.parts:
-            self.parts, self.tags = [], 1
+            self.parts, self.tags, self.links, self.plain = [], 1, set(), False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
@@ -65,7 +61,7 @@ class Lines(HTMLParser):
             self.end_line()
         if tag in VOID:
             return
-        _, hidden, apart, region = self.open[-1]
+        _, hidden, apart, region, link = self.open[-1]
         names = dict(attrs)
         if tag in REGIONS or tag == "body":
             # A page's article does not belong to a menu that was never closed.
@@ -75,7 +71,10 @@ class Lines(HTMLParser):
         named = f"{names.get('class') or ''} {names.get('id') or ''}"
         apart = apart or tag in APART or (tag == "header" and not region) or names.get("role") in APART_ROLES
         apart = apart or "hidden" in names or (tag != "body" and named != " " and bool(APART_NAMES.search(named)))
-        self.open.append((tag, hidden or tag in HIDDEN, apart, region))
+        if tag == "a" and "href" in names:
+            self.anchors += 1
+            link = self.anchors
+        self.open.append((tag, hidden or tag in HIDDEN, apart, region, link))
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
@@ -87,31 +86,32 @@ class Lines(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        _, hidden, apart, _ = self.open[-1]
+        _, hidden, apart, _, link = self.open[-1]
         if not hidden and not apart:
             self.parts.append(data)
+            if link:
+                self.links.add(link)
+            else:
+                self.plain = self.plain or any(map(str.isalnum, data))
+
+
+def _without_menus(lines: list[tuple[str, int, int, set[int]]]) -> Iterator[tuple[str, int, int, set[int]]]:
+    for linked, run in groupby(lines, lambda line: bool(line[3])):
+        run = list(run)
+        links = set().union(*(line[3] for line in run))
+        high = sum(len(line[0]) for line in run) >= MENU_RATIO * sum(line[1] for line in run)
+        if not linked or high or len(links) < MENU_LINKS:
+            yield from run
 
 
 def main_text(html: str) -> str:
-    """The page's article, its blocks joined by spaces; empty if the page has no text."""
+    """The page's main text, its blocks joined by spaces; empty if it has none."""
     reader = Lines()
     reader.feed(html)
     reader.close()
     reader.end_line()
-    lines = reader.lines
-    if not lines:
-        return ""
-    ratios = np.array([len(text) / tags for text, tags, _ in lines])
-    smooth = _spread(ratios, WEIGHTS) / _spread(np.ones(len(lines)), WEIGHTS)
-    regions = np.array([region for _, _, region in lines])
-    marked = regions > 0
-    high = smooth >= (smooth[marked] if marked.any() else smooth).mean() * (1 - 1e-9)
-    if marked.any():
-        chosen = np.isin(regions, regions[high & marked])
-    else:
-        # Without marked articles, a line next to a rich one belongs to it.
-        chosen = _spread(high, np.ones(3)) > 0
-    return " ".join(text for (text, _, _), keep in zip(lines, chosen, strict=True) if keep)
+    marked = [line for line in reader.lines if line[2]]
+    return " ".join(text for text, *_ in marked or _without_menus(reader.lines))
 
 
 def extract(pages: DataFrame) -> DataFrame:

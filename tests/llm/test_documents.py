@@ -145,3 +145,14 @@ def test_main_text_leaves_out_all_around_the_article(spark):
     found = main_text.extract(spark.createDataFrame(pages, "page_id long, html string")).orderBy("page_id").collect()
     stories = "A first long line of the story. A second long line of the story."
     assert [r.text for r in found] == ["A & B One bold line two Last <p>", stories, "", "", "just text", "open end"]
+
+
+def test_main_text_keeps_short_lines_beside_long_ones():
+    short, long = [f"{i:02} {'word ' * 18}end." for i in range(20)], "long " * 600 + "end."
+    story = ["Title", *short[:10], long, *short[10:], "Eggs", "Milk"]
+    blocks = [f"<p>{line}</p>" for line in story[:-1]] + ["<p><a href='/milk'><b>Mi</b><i>l</i><b>k</b></a></p>"]
+    menu = "<div><ul>" + "<li><a href='/'>Go</a></li>" * 9 + "</ul></div><p><a href='/'>Up</a> | <a href='/'>On</a> | <a href='/'>Off</a></p>"
+    for page in ("".join(blocks), f"<div>{''.join(blocks[:11])}</div><div>{''.join(blocks[11:])}</div>"):
+        assert main_text.main_text(PAGE % (menu + page)) == " ".join(story)
+    two = f"<article><p>{long}</p></article><article><p>Short.</p><p>News.</p></article>"
+    assert main_text.main_text(PAGE % two) == f"{long} Short. News."
