@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from encore.sources import store
 
 BITS = 16
 TRAINING_ROWS = 300
-MOST_LANGUAGES = 100
+STEP_VALUES = 1 << 23  # likelihoods looked up at once
 TEMPER = 0.2  # neighbouring runs overlap, so each counts as a part of an observation
 DECLARED_RIGHT = 0.9
 SUFFIX_RIGHT = 0.7
@@ -48,35 +49,49 @@ class Model:
     runs: np.ndarray
 
 
-def _runs(data: np.ndarray) -> np.ndarray:
+def _runs(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashed run of three bytes from each byte on; those at a text's end are shorter."""
     low = flat.LOWER[data].astype(np.uint32)
-    runs = low.copy()
-    runs[:-1] |= low[1:] << np.uint32(8)
-    runs[:-2] |= low[2:] << np.uint32(16)
+    second, third = np.zeros_like(low), np.zeros_like(low)
+    second[:-1], third[:-2] = low[1:], low[2:]
+    last = ends[ends > 0] - 1
+    second[last] = third[last] = third[last - 1] = 0
+    runs = low | second << np.uint32(8) | third << np.uint32(16)
     return (runs * np.uint32(0x9E3779B1)) >> np.uint32(32 - BITS)
 
 
+def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each run stands in the texts of each language."""
+    for batch in batches:
+        for part in flat.slices(batch, "text"):
+            data, ends = flat.texts(part.column(1))
+            languages = part.column(0).dictionary_encode()
+            of_byte = np.repeat(languages.indices.to_numpy().astype(np.int64), np.diff(ends, prepend=0))
+            keys, n = np.unique(of_byte << BITS | _runs(data, ends), return_counts=True)
+            names = languages.dictionary.take(pa.array(keys >> BITS))
+            yield pa.RecordBatch.from_arrays([names, pa.array(keys & ((1 << BITS) - 1)), pa.array(n)], ["language", "run", "n"])
+
+
 def train(documents: DataFrame, declared: str = "lang", rows: int = TRAINING_ROWS) -> Model:
     """Count runs of bytes in at most ``rows`` texts of each declared language.
 
-    The texts are chosen by a hash of themselves, so copies count once each; the
-    MOST_LANGUAGES most frequent languages take part.
+    The texts are chosen by a hash of themselves, so copies count once each.
     """
     known = documents.select(_code(F.col(declared)).alias("language"), "text", F.xxhash64("text").alias("order"))
     known = known.where("language is not null and length(text) > 0")
-    common = known.groupBy("language").count().orderBy(F.desc("count"), "language").limit(MOST_LANGUAGES)
     place = F.row_number().over(Window.partitionBy("language").orderBy("order"))
-    chosen = known.select("language", "order").distinct().withColumn("place", place).where(F.col("place") <= rows)
-    chosen = chosen.join(F.broadcast(common.select("language")), "language").drop("place")
+    chosen = known.select("language", "order").distinct().withColumn("place", place).where(F.col("place") <= rows).drop("place")
     texts = known.join(F.broadcast(chosen), ["language", "order"]).groupBy("language", "order").agg(F.min("text").alias("text"))
-    found = texts.orderBy("language", "order").toArrow()
-    languages = tuple(sorted(set(found["language"].to_pylist())))
-    counts = np.zeros((1 << BITS, len(languages) + 1))
-    for i, language in enumerate(languages):
-        column = found.filter(pc.equal(found["language"], language))["text"].combine_chunks()
-        counts[:, i] = np.bincount(_runs(flat.texts(column)[0]), minlength=1 << BITS)
-    shares = (counts + 0.05) / (counts + 0.05).sum(axis=0)
-    return Model((*languages, UNKNOWN), np.log(shares).astype(np.float32))
+    # Texts of a language meet before they are counted, or every task would send its own counts of the same runs.
+    counts = texts.select("language", "text").repartition("language").mapInArrow(_counted, "language string, run long, n long")
+    found = counts.groupBy("language", "run").agg(F.sum("n").alias("n")).toArrow()
+    languages = sorted(pc.unique(found["language"]).to_pylist())
+    column = pc.index_in(found["language"], pa.array(languages, pa.string())).to_numpy()
+    run, n = found["run"].to_numpy(), found["n"].to_numpy()
+    totals = np.bincount(column, n, len(languages) + 1) + 0.05 * (1 << BITS)
+    runs = np.tile(np.log(0.05 / totals).astype(np.float32), (1 << BITS, 1))
+    runs[run, column] = np.log((n + 0.05) / totals[column])
+    return Model((*languages, UNKNOWN), runs)
 
 
 def _code(declared: Column) -> Column:
@@ -90,8 +105,10 @@ def _likelihoods(column: pa.Array, model: Model) -> np.ndarray:
     data, ends = flat.texts(column)
     starts = np.concatenate([[0], ends[:-1]])
     sums, some = np.zeros((len(column), len(model.languages))), ends > starts
-    if some.any():
-        sums[some] = np.add.reduceat(model.runs[_runs(data)], starts[some], axis=0, dtype=np.float64)
+    runs, step = _runs(data, ends), max(1, STEP_VALUES // len(model.languages))
+    for a in range(0, len(data), step):
+        inside = some & (starts < a + step) & (ends > a)
+        sums[inside] += np.add.reduceat(model.runs[runs[a : a + step]], np.maximum(starts[inside] - a, 0), axis=0, dtype=np.float64)
     return TEMPER * sums
 
 
@@ -101,42 +118,49 @@ def _shares(logs: np.ndarray) -> np.ndarray:
     return powers / powers.sum(axis=1, keepdims=True)
 
 
+def _summed(shares: DataFrame, key: str) -> DataFrame:
+    """Sum of the arrays ``shares`` of each key, place by place, and of all their values as ``rows``."""
+    sums = shares.select(key, F.posexplode("shares").alias("place", "share")).groupBy(key, "place").agg(F.sum("share").alias("share"))
+    sums = sums.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("place", "share"))).alias("shares"), F.sum("share").alias("rows"))
+    return sums.withColumn("shares", F.col("shares.share"))
+
+
 def host_priors(hosts: DataFrame, model: Model) -> DataFrame:
     """Logarithm of how often each ``_host`` publishes each language, by the text alone.
 
     A host's shares lean on those of its domain, and a domain's on those of all texts,
     by the weight of PRIOR_ROWS texts.
     """
-    sent, names = hosts.sparkSession.sparkContext.broadcast(model), [f"n{i}" for i in range(len(model.languages))]
+    sent = hosts.sparkSession.sparkContext.broadcast(model)
 
     def shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in flat.slices(batch, "text", flat.STEP_BYTES // 2):
-                shares = _shares(_likelihoods(part.column(0), sent.value))
-                yield pa.RecordBatch.from_arrays([part.column(1), *map(pa.array, shares.T)], ["_host", *names])
-
-    shares = hosts.select("text", "_host").mapInArrow(shared, "_host string, " + ", ".join(f"{c} double" for c in names))
-    hosts = store.materialize(shares.groupBy("_host").agg(*(F.sum(c).alias(c) for c in names)), "language-hosts")
+                shares, names = _shares(_likelihoods(part.column(0), sent.value)), part.column(1).dictionary_encode()
+                sums = np.zeros((len(names.dictionary), shares.shape[1]))
+                np.add.at(sums, names.indices.to_numpy(), shares)
+                arrays = pa.ListArray.from_arrays(np.arange(len(sums) + 1, dtype=np.int32) * sums.shape[1], sums.ravel())
+                yield pa.RecordBatch.from_arrays([names.dictionary, arrays], ["_host", "shares"])
+
+    shares = hosts.select("text", "_host").mapInArrow(shared, "_host string, shares array<double>")
+    hosts = store.materialize(_summed(shares, "_host"), "language-hosts")
     hosts = hosts.withColumn("domain", F.regexp_extract("_host", r"([^.]*\.)?[^.]*$", 0))
-    total = hosts.agg(*(F.sum(c) for c in names)).first()
-    all_rows = sum(v or 0.0 for v in total) + 1e-9 * len(names)
-    domains = hosts.groupBy("domain").agg(*(F.sum(c).alias(f"d{c}") for c in names))
-    in_domain, in_host = sum(F.col(f"d{c}") for c in names), sum(F.col(c) for c in names)
-    parts = []
-    for c, v in zip(names, total, strict=True):
-        domain = (F.col(f"d{c}") + PRIOR_ROWS * ((v or 0.0) + 1e-9) / all_rows) / (in_domain + PRIOR_ROWS)
-        parts.append(F.log((F.col(c) + PRIOR_ROWS * domain) / (in_host + PRIOR_ROWS)))
-    return store.materialize(hosts.join(domains, "domain").select("_host", F.array(*parts).alias("_prior")), "language-priors")
-
-
-def evidence(languages: tuple[str, ...], right: float) -> dict[str, np.ndarray]:
-    """For each language that a source may name, the log-likelihood of its naming it in texts of each language."""
-    n = len(languages)
-    other = np.log((1 - right) / max(n - 2, 1))
-    named = {x: np.full(n, other) for x in languages if x != UNKNOWN}
-    for i, x in enumerate(languages[:-1]):
-        named[x][i], named[x][-1] = np.log(right), np.log(1 / max(n - 1, 1))
-    return named
+    total = np.full(len(model.languages), 1e-9)
+    for place, share in hosts.select(F.posexplode("shares").alias("place", "share")).groupBy("place").agg(F.sum("share")).collect():
+        total[place] += share
+    domains = _summed(hosts.select("domain", "shares"), "domain").toDF("domain", "in_domain", "domain_rows")
+    domain = F.zip_with("in_domain", F.lit(PRIOR_ROWS * total / total.sum()), lambda n, all_: (n + all_) / (F.col("domain_rows") + PRIOR_ROWS))
+    prior = F.zip_with("shares", domain, lambda n, d: F.log((n + PRIOR_ROWS * d) / (F.col("rows") + PRIOR_ROWS)))
+    return store.materialize(hosts.join(domains, "domain").select("_host", prior.alias("_prior")), "language-priors")
+
+
+def add_evidence(logs: np.ndarray, named: int | None, right: float) -> None:
+    """Add to a text's log-likelihoods that of a source's naming the language at place ``named``, if it names one."""
+    if named is not None:
+        n = len(logs)
+        own, unknown = logs[named] + log(right), logs[-1] - log(max(n - 1, 1))
+        logs += log((1 - right) / max(n - 2, 1))
+        logs[named], logs[-1] = own, unknown
 
 
 def identify(documents: DataFrame, model: Model, declared: str = "lang", address: str = "source") -> DataFrame:
@@ -156,15 +180,15 @@ def identify(documents: DataFrame, model: Model, declared: str = "lang", address
 
     def fused(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = sent.value
-        languages, nothing = np.array(model.languages), np.zeros(len(model.languages))
-        said, suffix = evidence(model.languages, DECLARED_RIGHT), evidence(model.languages, SUFFIX_RIGHT)
+        languages, places = np.array(model.languages), {x: i for i, x in enumerate(model.languages[:-1])}
         for batch in batches:
             for part in flat.slices(batch, "text", flat.STEP_BYTES // 2):
                 column = {name: part.column(i) for i, name in enumerate(part.schema.names)}
-                logs = _likelihoods(column["text"], model)
-                for i, (prior, code, name) in enumerate(zip(*(column[c].to_pylist() for c in ("_prior", "_said", "_host")), strict=True)):
+                logs = _likelihoods(column["text"], model) + column["_prior"].flatten().to_numpy().reshape(len(part), -1)
+                for row, code, name in zip(logs, column["_said"].to_pylist(), column["_host"].to_pylist(), strict=True):
                     country = SUFFIX_LANGUAGE.get(name.rpartition(".")[2]) if "." in name else None
-                    logs[i] += np.array(prior) + said.get(code, nothing) + suffix.get(country, nothing)
+                    add_evidence(row, places.get(code), DECLARED_RIGHT)
+                    add_evidence(row, places.get(country), SUFFIX_RIGHT)
                 shares = _shares(logs)
                 empty = np.array([not n for n in pc.binary_length(column["text"]).to_pylist()])
                 best = np.where(empty, len(languages) - 1, shares.argmax(axis=1))

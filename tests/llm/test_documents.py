@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from encore.llm import language, main_text, near_duplicates, private_data, quality
 
@@ -92,6 +93,14 @@ def test_language_joins_text_declaration_and_host(spark):
     assert not any(found[i].recognised for i in (102, 103, 104))
 
 
+def test_every_declared_language_can_be_found(spark):
+    codes = [a + b for a in "abcdefghijk" for b in "lmnopqrstuv"]
+    rows = [(f"{code}{code[::-1]} {code * 3} " * 20 + str(i), code) for code in codes for i in range(2)]
+    documents = spark.createDataFrame(rows, "text string, lang string").withColumn("source", F.lit("h.example.com"))
+    found = language.identify(documents, language.train(documents)).collect()
+    assert len(found) == 242 and all(r.language == r.lang and r.recognised for r in found)
+
+
 BASE = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
