@@ -34,8 +34,11 @@ ENTRY = np.dtype([("key", "<u8"), ("member", "<i8"), ("before", "<u4")])
 FLUSH = 1 << 18
 SLICE_BYTES = 1 << 20
 SMALL_BUCKET = 8
+PIVOTS = 4
+PIVOT_TURNS = 2
 LEVELS = 6
-WORDS = 8  # longs in a sketch
+WORDS = 32  # longs in a sketch
+SHORT = 8  # longs in its short form
 LONG_BITS = 8192  # of the sketches that spare long sets the journey
 BROADCAST_ROWS = 1_000_000
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -307,15 +310,29 @@ def _alike(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.Recor
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _differ(rule: Rule, a: str, b: str) -> Column:
-    """Whether two sketches prove that their sets are not alike."""
-    apart = sum(F.bit_count(F.col(f"sketch_{a}")[i].bitwiseXOR(F.col(f"sketch_{b}")[i])) for i in range(WORDS))
-    total = F.col(f"n_{a}") + F.col(f"n_{b}")
-    return apart * (100 + rule.percent) > total * (100 - rule.percent)
+def _short(sketch: Column) -> Column:
+    """A sketch folded onto its first longs: the parity sketch of the same set in fewer bits."""
+    folds = [F.slice(sketch, 1 + i, SHORT) for i in range(0, WORDS, SHORT)]
+    return functools.reduce(lambda a, b: F.zip_with(a, b, lambda x, y: x.bitwiseXOR(y)), folds)
 
 
-def _of(sets: DataFrame, end: str) -> DataFrame:
-    return sets.select(F.col("member").alias(end), F.col("n").alias(f"n_{end}"), F.col("sketch").alias(f"sketch_{end}"))
+def _within(rule: Rule, apart: Column) -> Column:
+    """Whether the sets of ``a`` and ``b`` may be alike, if their sketches are so many bits apart."""
+    return apart * (100 + rule.percent) <= (F.col("n_a") + F.col("n_b")) * (100 - rule.percent)
+
+
+def _short_alike(rule: Rule) -> Column:
+    """The test of short sketches, unrolled, since it meets most pairs."""
+    return _within(rule, sum(F.bit_count(F.col("short_a")[i].bitwiseXOR(F.col("short_b")[i])) for i in range(SHORT)))
+
+
+def _sketches_alike(rule: Rule) -> Column:
+    bits = F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return _within(rule, F.aggregate(bits, F.lit(0), lambda total, n: total + n))
+
+
+def _of(sets: DataFrame, end: str, *columns: str) -> DataFrame:
+    return sets.select(F.col("member").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in columns))
 
 
 def _at_ends(documents: DataFrame, sets: DataFrame, pairs: DataFrame, made: Callable, schema: str) -> DataFrame:
@@ -337,10 +354,8 @@ def _links(documents: DataFrame, sets: DataFrame, pairs: DataFrame, rule: Rule)
     pairs = store.materialize(pairs, "near-pairs")
     sketches = _at_ends(documents, sets, pairs, lambda b: _long_sketches(b, rule.width), "member long, n long, sketch array<long>")
     for end in ("a", "b"):
-        pairs = pairs.join(_of(sketches, end), end)
-    bits = F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
-    apart = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
-    pairs = pairs.where(apart * (100 + rule.percent) <= (F.col("n_a") + F.col("n_b")) * (100 - rule.percent)).select("a", "b")
+        pairs = pairs.join(_of(sketches, end, "n", "sketch"), end)
+    pairs = pairs.where(_sketches_alike(rule)).select("a", "b")
     pairs = store.materialize(pairs, "near-pairs")
     hashes = _at_ends(documents, sets, pairs, lambda b: _hashes(b, rule.width), "member long, hashes binary")
     for end in ("a", "b"):
@@ -349,6 +364,34 @@ def _links(documents: DataFrame, sets: DataFrame, pairs: DataFrame, rule: Rule)
     return pairs.mapInArrow(lambda b: _alike(b, rule.percent), "a long, b long")
 
 
+def _mixed(members: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Members, with component and sketch, of the buckets that hold more than one component."""
+    members = members.join(groups.withColumnRenamed("node", "member"), "member", "left")
+    members = members.withColumn("component", F.coalesce("component", "member"))
+    several = members.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    return store.materialize(members.join(several.select("bucket"), "bucket").join(sets.drop("doc_id"), "member"), "near-mixed")
+
+
+SIDE = ("member", "component", "n", "short", "sketch")
+
+
+def _side(mixed: DataFrame, end: str) -> DataFrame:
+    return mixed.select("bucket", *(F.col(c).alias(f"{c}_{end}") for c in SIDE))
+
+
+def _with_pivots(mixed: DataFrame, turn: int) -> DataFrame:
+    """Every member of a bucket beside a few others, which a hash chooses anew in each turn."""
+    own = F.struct(*SIDE)
+    chosen = (F.min_by(own, F.xxhash64("member", F.lit(turn * PIVOTS + i))) for i in range(PIVOTS))
+    pivots = mixed.groupBy("bucket").agg(F.array_distinct(F.array(*chosen)).alias("pivots")).select("bucket", F.explode("pivots").alias("p"))
+    return _side(mixed, "a").join(_side(pivots.select("bucket", "p.*"), "b"), "bucket").where("component_a != component_b")
+
+
+def _with_all(mixed: DataFrame) -> DataFrame:
+    """All pairs of members of one bucket that are still in two components."""
+    return _side(mixed, "a").join(_side(mixed, "b"), "bucket").where("component_a < component_b")
+
+
 def group(documents: DataFrame, rule: Rule = Rule()) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
 
@@ -366,27 +409,26 @@ def group(documents: DataFrame, rule: Rule = Rule()) -> DataFrame:
 
     rows = found.where(F.col("kind") == DOCUMENT).select(F.col("a").alias("doc_id"), F.col("b").alias("member"), "n", "sketch")
     sets = rows.groupBy("member").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("sketch").alias("sketch"))
+    sets = sets.withColumn("short", _short(F.col("sketch")))
     sets = store.materialize(sets, "near-sets")
     pairs = found.where(F.col("kind") == PAIR).select("a", "b").distinct()
-    pairs = pairs.join(_of(sets, "a"), "a").join(_of(sets, "b"), "b").where(~_differ(rule, "a", "b")).select("a", "b")
+    pairs = pairs.join(_of(sets, "a", "n", "short"), "a").join(_of(sets, "b", "n", "short"), "b").where(_short_alike(rule)).select("a", "b")
     links = store.materialize(_links(documents, sets, pairs, rule), "near-links")
     groups = components(links)
 
-    # In a large bucket every member was compared with the first.  Those that did not end
-    # up with it are compared with all others.
+    # In a large bucket every member was compared with the first only.  Pivots settle most of
+    # the rest at a cost in proportion to the bucket; only what they leave apart meets as pairs.
     members = found.where(F.col("kind") == MEMBER).select(F.col("a").alias("bucket"), F.col("b").alias("member"))
-    members = members.join(groups.withColumnRenamed("node", "member"), "member", "left")
-    members = members.withColumn("component", F.coalesce("component", "member"))
-    first = members.groupBy("bucket").agg(F.min(F.struct("member", "component")).alias("first"), F.count_distinct("component").alias("n"))
-    mixed = members.join(first.where("n > 1"), "bucket").drop("n").join(sets.drop("doc_id"), "member")
-    mixed = store.materialize(mixed, "near-mixed")
-    left = mixed.where("component != first.component").select("bucket", *(F.col(c).alias(f"{c}_a") for c in ("member", "component", "n", "sketch")))
-    right = mixed.where("member != first.member").select("bucket", *(F.col(c).alias(f"{c}_b") for c in ("member", "component", "n", "sketch")))
-    more = left.join(right, (left["bucket"] == right["bucket"]) & (F.col("component_a") != F.col("component_b")) & ~_differ(rule, "a", "b"))
-    more = more.select(F.least("member_a", "member_b").alias("a"), F.greatest("member_a", "member_b").alias("b")).distinct()
-    more = store.materialize(more, "near-pairs")
-    if not more.isEmpty():
-        groups = components(links.union(_links(documents, sets, more, rule)))
+    for turn in range(PIVOT_TURNS + 1):
+        mixed = _mixed(members, groups, sets)
+        members = mixed.select("bucket", "member")
+        more = (_with_pivots(mixed, turn) if turn < PIVOT_TURNS else _with_all(mixed)).where(_short_alike(rule) & _sketches_alike(rule))
+        more = more.select(F.least("member_a", "member_b").alias("a"), F.greatest("member_a", "member_b").alias("b")).distinct()
+        more = store.materialize(more, "near-pairs")
+        if more.isEmpty():
+            continue
+        links = store.materialize(links.union(_links(documents, sets, more, rule)), "near-links")
+        groups = components(links)
 
     groups = groups.withColumnRenamed("node", "member")
     known = sets.join(groups, "member", "left").withColumn("component", F.coalesce("component", "member"))
