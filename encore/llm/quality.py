@@ -45,8 +45,12 @@ class Model:
 
 def _sums(values: np.ndarray, upto: np.ndarray) -> np.ndarray:
     """Sum of the values of each text, which lie in a row and end at ``upto``."""
-    total = np.concatenate([np.zeros(1, values.dtype), np.cumsum(values)])
-    return np.diff(total[upto], prepend=0)
+    counts = np.diff(upto, prepend=0)
+    sums = np.zeros(len(upto), values.dtype)
+    if len(values):
+        # Each text is added up by itself, so its sum is the same in any company.
+        sums[counts > 0] = np.add.reduceat(values, (upto - counts)[counts > 0])
+    return sums
 
 
 def repeated_words(hashes: np.ndarray, upto: np.ndarray) -> np.ndarray:
@@ -83,7 +87,9 @@ def features(data: np.ndarray, ends: np.ndarray, hashes: np.ndarray, upto: np.nd
     for k in range(4):
         runs[: len(data) - k] |= data[k:].astype(np.uint32) << np.uint32(8 * k)
     runs = (runs * np.uint32(0x9E3779B1)) >> np.uint32(32 - BITS)
-    yield runs.astype(np.int64) + (1 << BITS), ends
+    sizes = np.diff(ends, prepend=0)
+    inside = np.arange(len(data)) + 4 <= np.repeat(ends, sizes)  # no run reaches into the next text
+    yield runs[inside].astype(np.int64) + (1 << BITS), np.cumsum(np.maximum(sizes - 3, 0))
 
 
 def margins(weights: np.ndarray, parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
