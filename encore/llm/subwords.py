@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
-from encore.llm.words import WordIds, gather
+from encore.llm.words import KNOWN_WORDS, WordIds, gather
 
 JOINED_CHARS = 4096
 
@@ -74,7 +74,7 @@ class _Words:
 
 
 @functools.lru_cache(maxsize=1)
-def encoder(tokenizer: str) -> WordIds:
-    """The encoder of a tokenizer's text; a worker keeps it, with the words it knows, between tasks."""
+def encoder(tokenizer: str, known: int = KNOWN_WORDS) -> WordIds:
+    """The encoder of a tokenizer's text; a worker keeps it, with up to ``known`` words, between tasks."""
     words = _Words(tokenizer)
-    return WordIds(words.words, words.text)
+    return WordIds(words.words, words.text, known)

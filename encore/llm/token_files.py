@@ -13,9 +13,11 @@ Blocks are rows of Parquet files:
 ``id_ends``              where each document ends among the ids
 ``terminals``            ids are below this number; rules are numbered from it on
 ``rounds``               number of rules after each round; a rule uses earlier rounds only
-``rules``                pairs of symbols, little-endian 32-bit
+``rules``                pairs of symbols
 ``rule_lengths``         ids that each rule stands for, little-endian 32-bit
-``symbols``              the compressed documents, little-endian 32-bit
+``symbols``              the compressed documents
+
+Symbols, also those of rules, take as many bits each as the block's largest number needs.
 """
 
 from __future__ import annotations
@@ -39,6 +41,7 @@ SLOTS = 16
 LEAST_COUNT = 8
 ROUNDS = 12
 LEAST_GAIN = 0.05
+KNOWN_WORDS = 800_000  # each task meets the words of a whole range of documents
 
 FORMAT = (
     "part int, first long, doc_ids array<long>, symbol_ends array<long>, id_ends array<long>, "
@@ -46,6 +49,20 @@ FORMAT = (
 )
 
 
+def _packed(symbols: np.ndarray, size: int) -> bytes:
+    """Numbers below ``size``, the lowest bit of each first, without gaps."""
+    bits = np.arange(max(size - 1, 1).bit_length())
+    return np.packbits((symbols.reshape(-1, 1) >> bits & 1).astype(np.uint8), bitorder="little").tobytes()
+
+
+def _unpacked(packed: bytes, size: int, count: int) -> np.ndarray:
+    width = max(size - 1, 1).bit_length()
+    bits = np.unpackbits(np.frombuffer(packed, np.uint8), count=count * width, bitorder="little").reshape(count, width)
+    padded = np.zeros((count, 32), np.uint8)
+    padded[:, :width] = bits
+    return np.packbits(padded, axis=1, bitorder="little").view("<i4").ravel()
+
+
 def compress(ids: np.ndarray, ends: np.ndarray) -> dict:
     """Grammar and symbols of documents that lie in a row and end at ``ends``.
 
@@ -93,18 +110,19 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> dict:
         "id_ends": ends,
         "terminals": terminals,
         "rounds": rounds,
-        "rules": np.concatenate([np.zeros((0, 2), np.int64), *rules]).astype("<i4").tobytes(),
+        "rules": _packed(np.concatenate([np.zeros((0, 2), np.int64), *rules]), size),
         "rule_lengths": lengths[terminals:].astype("<i4").tobytes(),
-        "symbols": symbols.astype("<i4").tobytes(),
+        "symbols": _packed(symbols, size),
     }
 
 
 class Block:
     """Expands documents of one stored block."""
 
-    def __init__(self, terminals: int, rounds: list[int], rules: bytes, rule_lengths: bytes, symbols: bytes):
-        pairs = np.frombuffer(rules, "<i4").reshape(-1, 2)
-        self.symbols = np.frombuffer(symbols, "<i4")
+    def __init__(self, terminals: int, rounds: list[int], rules: bytes, rule_lengths: bytes, symbols: bytes, symbol_ends: list[int]):
+        n = rounds[-1] if len(rounds) else 0
+        pairs = _unpacked(rules, terminals + n, 2 * n).reshape(-1, 2)
+        self.symbols = _unpacked(symbols, terminals + n, int(symbol_ends[-1]))
         self.lengths = np.concatenate([np.ones(terminals, np.int64), np.frombuffer(rule_lengths, "<i4")])
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.flat = np.arange(terminals, dtype=np.int32)
@@ -119,7 +137,7 @@ class Block:
 
 
 def _blocks(batches: Iterable[pa.RecordBatch], tokenizer: str, end: int) -> Iterator[pa.RecordBatch]:
-    encoder, part, first = subwords.encoder(tokenizer), TaskContext.get().partitionId(), 0
+    encoder, part, first = subwords.encoder(tokenizer, KNOWN_WORDS), TaskContext.get().partitionId(), 0
     keys: list[int | None] = []
     held: list[np.ndarray] = []
     size = 0
@@ -173,7 +191,7 @@ def _documents(batches: Iterable[pa.RecordBatch], ids: bool) -> Iterator[pa.Reco
     for batch in batches:
         for row in range(len(batch)):
             r = {name: batch.column(i)[row].as_py() for i, name in enumerate(batch.schema.names)}
-            block = Block(*(r[k] for k in ("terminals", "rounds", "rules", "rule_lengths", "symbols")))
+            block = Block(*(r[k] for k in ("terminals", "rounds", "rules", "rule_lengths", "symbols", "symbol_ends")))
             runs = [block.ids(a, b) for a, b in zip([0, *r["symbol_ends"]], r["symbol_ends"], strict=False)]
             columns = {
                 "part": pa.array([r["part"]] * len(runs), pa.int32()),

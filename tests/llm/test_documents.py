@@ -1,6 +1,7 @@
 """Quality, language, near duplicates, personal data and page texts on small made-up rows."""
 
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -70,6 +71,14 @@ def test_quality_counts_equal_plain_loops_and_the_classifier_learns(spark):
         assert r.base_failed == (len(listed) < 20 or 100 * len(repeated) > 30 * len(listed))
 
 
+def test_quality_depends_on_the_text_alone(spark):
+    rows = [(i, "word " * (i % 9) + f"end{i}"[: i % 7]) for i in range(400)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    model = quality.train(documents, spark.createDataFrame([(i, i % 2) for i in range(300)], "doc_id long, quality int"))
+    found = [{r.doc_id: r.quality for r in quality.score(documents.repartition(n), model).collect()} for n in (1, 37)]
+    assert found[0] == found[1] and len(set(found[0].values())) > 50
+
+
 def test_quality_without_labels_keeps_what_passes_the_counts(spark):
     documents = spark.createDataFrame([(1, " ".join(map(str, range(30))))], "doc_id long, text string")
     model = quality.train(documents, spark.createDataFrame([], "doc_id long, quality int"))
@@ -165,3 +174,29 @@ def test_main_text_keeps_short_lines_beside_long_ones():
         assert main_text.main_text(PAGE % (menu + page)) == " ".join(story)
     two = f"<article><p>{long}</p></article><article><p>Short.</p><p>News.</p></article>"
     assert main_text.main_text(PAGE % two) == f"{long} Short. News."
+
+
+def test_main_text_survives_names_and_open_tags():
+    story = "<p>A long line of the story, long enough to be one.</p>" * 3
+    told = " ".join(["A long line of the story, long enough to be one."] * 3)
+    assert main_text.main_text(f'<div class="has-sidebar"><article>{story}</article></div>') == told
+    assert main_text.main_text(f'<div class="sidebar"><article>{story}</article></div>') == told
+    assert main_text.main_text(f'<html class="js cookies"><body>{story}') == told
+    assert main_text.main_text(f'<p class="notice">We keep logs{story}') == told
+    assert main_text.main_text(f'<ul><li class="ad">Buy<li>{story}</ul>') == told
+    assert main_text.main_text('<p>See <a class="related" href="/x">the other page</a> too.') == "See the other page too."
+    assert main_text.main_text('<p class="share-price">It rose to 12.') == "It rose to 12."
+
+
+def test_regions_with_little_text_are_left_out():
+    lines = [f"Line {i} of a story whose lines are all rather long, as stories have them." for i in range(9)]
+    poor = "<div>" + "<p><i>a</i><b>b</b></p>" * 9 + "</div>"
+    page = f"{poor}<div><h1>Title</h1>{''.join(f'<p>{x}</p>' for x in lines)}<ul><li>Eggs</ul></div>{poor}"
+    assert main_text.main_text(page) == " ".join(["Title", *lines, "Eggs"])
+
+
+def test_time_grows_with_the_page_only():
+    start = time.process_time()
+    for page in ("<p>x</b>" * 50_000, "<div>x</b>" * 50_000, "<div>x</p>" * 50_000, "<ul><li>x" * 50_000, "<table><td>x" * 50_000):
+        assert main_text.main_text(page).startswith("x x")
+    assert time.process_time() - start < 30

@@ -105,8 +105,8 @@ def test_repeated_pairs_become_rules_and_expand_again():
     ids = np.concatenate([np.concatenate([phrase, rng.integers(0, 50, 5)]) for _ in range(400)]).astype(np.int32)
     ends = np.arange(70, len(ids) + 1, 70)
     stored = token_files.compress(ids, ends)
-    assert len(stored["symbols"]) / 4 < len(ids) / 2
-    block = token_files.Block(*(stored[k] for k in ("terminals", "rounds", "rules", "rule_lengths", "symbols")))
+    assert stored["symbol_ends"][-1] < len(ids) / 2 and len(stored["symbols"]) < len(ids)
+    block = token_files.Block(*(stored[k] for k in ("terminals", "rounds", "rules", "rule_lengths", "symbols", "symbol_ends")))
     at = [0, *stored["symbol_ends"]]
     assert all((block.ids(at[i], at[i + 1]) == ids[70 * i : 70 * i + 70]).all() for i in range(len(ends)))
 
