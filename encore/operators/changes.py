@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.operators.dimensions import DEFAULT_AS_OF, as_date
-from encore.operators.scan import running
+from encore.operators.scan import Running, running, running_all
 from encore.sources.store import materialize
 
 NAME_LIMIT = 255
@@ -102,15 +102,15 @@ def apply_like_requests(
         .groupBy(F.col("userid").alias("u"), F.col("trackid").alias("t"))
         .agg(F.count(F.lit(1)).alias("c0"))
     )
+    # Written once: the running values, the outcomes and the new table all come from here.
+    checked = materialize(checked, "like-requests")
     paired = checked.where(F.col("u").isNotNull() & F.col("t").isNotNull()).join(stored, ["u", "t"], "left")
-    pair = ["u", "t"]
-    paired = running(paired, pair, "request_seq", F.when(is_remove, F.col("request_seq")), "max", "last_remove", False)
-    paired = running(
-        paired, pair, "request_seq", F.when(is_add & ~F.col("rejected"), F.col("request_seq")), "max", "last_add", False
-    )
-    paired = running(
-        paired, pair, "request_seq", F.when(is_remove, F.col("request_seq")), "min", "next_remove", False, following=True
-    )
+    removal = F.when(is_remove, F.col("request_seq"))
+    paired = running_all(paired, ["u", "t"], "request_seq", {
+        "last_remove": Running(removal, "max", include_current=False),
+        "last_add": Running(F.when(is_add & ~F.col("rejected"), F.col("request_seq")), "max", include_current=False),
+        "next_remove": Running(removal, "min", include_current=False, following=True),
+    })
     seen = (
         F.when(F.col("last_remove").isNotNull(), F.when(F.col("last_add") > F.col("last_remove"), 1).otherwise(0))
         .when(F.coalesce(F.col("c0"), F.lit(0)) > 0, F.col("c0"))
@@ -133,11 +133,12 @@ def apply_like_requests(
     decided = allreq.withColumn("outcome", outcome).withColumn(
         "likeid", F.when(F.col("outcome") == "inserted", F.col("request_seq") + F.lit(base))
     )
+    decided = materialize(decided, "like-outcomes")
     outcomes = decided.select(
         "request_seq", "action", "outcome", "likeid",
         F.when(is_remove, F.when(F.col("outcome") == "removed", F.col("seen")).otherwise(F.lit(0))).cast("long").alias("removed"),
     )
-    removed_pairs = reqs.where(
+    removed_pairs = checked.where(
         (F.col("action") == "remove_like") & F.col("u").isNotNull() & F.col("t").isNotNull()
     ).select(F.col("u").alias("userid"), F.col("t").alias("trackid")).distinct()
     kept = likes.join(removed_pairs, ["userid", "trackid"], "left_anti").select(*likes.columns)
@@ -360,7 +361,8 @@ def apply_catalog_requests(
     from album creations and deaths.  Each outcome depends only on earlier requests, so
     after round k every request in a dependency chain of length k is final, and the
     rounds stop when no death changes.  Deaths are written to the shared work folder
-    each round, so the plan never grows; every round works on requests and per-entity counts only.
+    each round, so the plan never grows; every round works on requests and on the albums and
+    artists that some request wants deleted.  A batch without deletes needs no round.
     """
     spark = requests.sparkSession
     ba = max_id(artists, "artistid") if base_artist_id is None else base_artist_id
@@ -369,6 +371,17 @@ def apply_catalog_requests(
         "request_seq", "action", "artist_id", "album_id", "track_id", "name", "title", "genre", "date_arg"
     )
 
+    del_albums = reqs.where((F.col("action") == "delete_album") & F.col("album_id").isNotNull()).select(
+        F.col("album_id").alias("albumid"), "request_seq", F.lit(0).cast("long").alias("delta"), F.lit(1).alias("is_del")
+    )
+    del_artists = reqs.where((F.col("action") == "delete_artist") & F.col("artist_id").isNotNull()).select(
+        F.col("artist_id").alias("artistid"), "request_seq", F.lit(0).cast("long").alias("delta"), F.lit(1).alias("is_del")
+    )
+    # Only what some request wants deleted needs its references counted.
+    asked_albums, asked_artists = (_stage(d.select(key).distinct()) for d, key in ((del_albums, "albumid"), (del_artists, "artistid")))
+    deletes = not (asked_albums.isEmpty() and asked_artists.isEmpty())
+    keep = _stage if deletes else lambda df: df  # without deletes each plan is run once
+
     ca_bad = too_long("name") | too_long("genre")
     new_artists = reqs.where(F.col("action") == "create_artist").select(
         "request_seq", "name", "genre",
@@ -377,7 +390,7 @@ def apply_catalog_requests(
     )
     artist_births = artists.select("artistid", F.lit(0).cast("long").alias("born")).unionByName(
         new_artists.where(F.col("outcome") == "inserted").select("artistid", F.col("request_seq").alias("born"))
-    ).transform(_stage)
+    ).transform(keep)
 
     album_reqs = (
         reqs.where(F.col("action") == "create_album")
@@ -386,7 +399,7 @@ def apply_catalog_requests(
             (too_long("title") | too_long("genre")).alias("len_bad"),
         )
         .join(artist_births.withColumnRenamed("artistid", "artist_id").withColumnRenamed("born", "a_born"), "artist_id", "left")
-        .transform(_stage)
+        .transform(keep)
     )
     assigns = (
         reqs.where(F.col("action") == "add_track_to_album")
@@ -395,21 +408,14 @@ def apply_catalog_requests(
             tracks.select(F.col("trackid").alias("track_id"), F.col("albumid").alias("orig_album"), F.lit(True).alias("track_found")),
             "track_id", "left",
         )
-        .transform(_stage)
-    )
-    del_albums = reqs.where((F.col("action") == "delete_album") & F.col("album_id").isNotNull()).select(
-        F.col("album_id").alias("albumid"), "request_seq", F.lit(0).cast("long").alias("delta"), F.lit(1).alias("is_del")
-    )
-    del_artists = reqs.where((F.col("action") == "delete_artist") & F.col("artist_id").isNotNull()).select(
-        F.col("artist_id").alias("artistid"), "request_seq", F.lit(0).cast("long").alias("delta"), F.lit(1).alias("is_del")
+        .transform(keep)
     )
     album_base = (
-        tracks.where(F.col("albumid").isNotNull()).groupBy("albumid").agg(F.count(F.lit(1)).alias("base")).transform(_stage)
+        tracks.join(asked_albums, "albumid", "left_semi").groupBy("albumid").agg(F.count(F.lit(1)).alias("base")).transform(keep)
     )
     artist_base = (
-        tracks.where(F.col("artistid").isNotNull()).select("artistid")
-        .unionByName(albums.where(F.col("artistid").isNotNull()).select("artistid"))
-        .groupBy("artistid").agg(F.count(F.lit(1)).alias("base")).transform(_stage)
+        tracks.select("artistid").unionByName(albums.select("artistid")).join(asked_artists, "artistid", "left_semi")
+        .groupBy("artistid").agg(F.count(F.lit(1)).alias("base")).transform(keep)
     )
 
     death_schema = "id long, died long"
@@ -443,7 +449,7 @@ def apply_catalog_requests(
         return ca, created, album_births, asg
 
     rounds = 0
-    while True:
+    while deletes:
         rounds += 1
         ca, created, album_births, asg = resolve(album_death, artist_death)
         moves = asg.where(F.col("outcome") == "updated")
@@ -461,6 +467,7 @@ def apply_catalog_requests(
             .unionByName(moves.where(F.col("album_id").isNotNull()).select(
                 F.col("album_id").alias("albumid"), "request_seq", F.lit(1).cast("long").alias("delta"), F.lit(0).alias("is_del")
             ))
+            .join(asked_albums, "albumid", "left_semi")
             .unionByName(del_albums)
         )
         new_album_death = _first_clear_delete(
@@ -475,6 +482,7 @@ def apply_catalog_requests(
                     "artistid", F.col("died").alias("request_seq"), F.lit(-1).cast("long").alias("delta"), F.lit(0).alias("is_del")
                 )
             )
+            .join(asked_artists, "artistid", "left_semi")
             .unionByName(del_artists)
         )
         new_artist_death = _first_clear_delete(artist_events, "artistid", artist_base, artist_births).transform(_stage)

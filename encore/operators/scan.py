@@ -17,7 +17,9 @@ result equals the one-level window for unique ``seq`` values per key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 DEFAULT_WIDTH = 1 << 20
@@ -33,6 +35,38 @@ def _combine(op: str, before: Column, inside: Column) -> Column:
     return F.greatest(before, inside) if op == "max" else F.least(before, inside)
 
 
+@dataclass(frozen=True)
+class Running:
+    """``op`` (sum, max or min) of ``value`` over the rows of the same key before each row in
+    sequence order (after it with ``following``), including the row itself when
+    ``include_current``.  NULL values are skipped; no contributing value gives NULL."""
+
+    value: Column
+    op: str
+    include_current: bool = True
+    following: bool = False
+
+
+def running_all(df: DataFrame, keys: list[str], seq: str, wanted: dict[str, Running], width: int = DEFAULT_WIDTH) -> DataFrame:
+    """Add all ``wanted`` running values, by name, with one pass over the rows and one join."""
+    staged = df.withColumn("_bucket", F.floor(F.col(seq) / F.lit(width)).cast("long"))
+    staged = staged.withColumns({f"_value_{out}": r.value for out, r in wanted.items()})
+
+    def upto(r: Running, order: str, *by: str, current: bool) -> WindowSpec:
+        column = F.col(order).desc() if r.following else F.col(order).asc()
+        return Window.partitionBy(*by).orderBy(column).rowsBetween(Window.unboundedPreceding, 0 if current else -1)
+
+    inside = {
+        f"_inside_{out}": _AGG[r.op](f"_value_{out}").over(upto(r, seq, *keys, "_bucket", current=r.include_current))
+        for out, r in wanted.items()
+    }
+    totals = staged.groupBy(*keys, "_bucket").agg(*(_AGG[r.op](f"_value_{out}").alias(f"_total_{out}") for out, r in wanted.items()))
+    before = [_AGG[r.op](f"_total_{out}").over(upto(r, "_bucket", *keys, current=False)).alias(f"_before_{out}") for out, r in wanted.items()]
+    joined = staged.withColumns(inside).join(totals.select(*keys, "_bucket", *before), [*keys, "_bucket"], "left")
+    made = [_combine(r.op, F.col(f"_before_{out}"), F.col(f"_inside_{out}")).alias(out) for out, r in wanted.items()]
+    return joined.select(*(c for c in df.columns if c not in wanted), *made)
+
+
 def running(
     df: DataFrame,
     keys: list[str],
@@ -44,24 +78,5 @@ def running(
     following: bool = False,
     width: int = DEFAULT_WIDTH,
 ) -> DataFrame:
-    """Add ``out``: ``op`` of ``value`` over the rows of the same key before each row in
-    ``seq`` order (after it with ``following``), including the row itself when
-    ``include_current``.  NULL values are skipped; no contributing value gives NULL.
-    """
-    agg = _AGG[op]
-    bucket = F.floor(F.col(seq) / F.lit(width)).cast("long")
-    order = F.col(seq).desc() if following else F.col(seq).asc()
-    inside_frame = (
-        Window.partitionBy(*keys, "_bucket").orderBy(order)
-        .rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
-    )
-    staged = df.withColumn("_value", value).withColumn("_bucket", bucket)
-    staged = staged.withColumn("_inside", agg("_value").over(inside_frame))
-    totals = staged.groupBy(*keys, "_bucket").agg(agg("_value").alias("_total"))
-    bucket_order = F.col("_bucket").desc() if following else F.col("_bucket").asc()
-    earlier = Window.partitionBy(*keys).orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
-    prefixes = totals.withColumn("_before", agg("_total").over(earlier)).drop("_total")
-    joined = staged.join(prefixes, [*keys, "_bucket"], "left")
-    return joined.withColumn(out, _combine(op, F.col("_before"), F.col("_inside"))).drop(
-        "_value", "_bucket", "_inside", "_before"
-    )
+    """Add one running value, ``out`` (see ``Running``)."""
+    return running_all(df, keys, seq, {out: Running(value, op, include_current, following)}, width)
