@@ -36,8 +36,11 @@ def typed(text: Column, to: T.DataType) -> Column:
         return F.try_to_date(text, "yyyy-MM-dd")
     value = text.try_cast(to)
     if isinstance(to, T.DecimalType):
-        # A cast rounds further decimals away; only zeros may follow those that fit.
-        return F.when(~text.rlike(rf"\.[0-9]{{{to.scale}}}[0-9]*[1-9]"), value)
+        # A cast rounds further decimals away.  The widest type that holds the same whole
+        # digits shows whether there were any, in plain and in exponent form.
+        exact = text.try_cast(T.DecimalType(38, 38 - to.precision + to.scale))
+        lost = (exact == 0) & text.rlike("^[^eE]*[1-9]")
+        return F.when((exact == value) & ~lost, value)
     return value
 
 

@@ -41,8 +41,9 @@ def approx_top_tracks(plays: DataFrame, tracks: DataFrame, k: int = 10) -> DataF
     """k tracks with the greatest total play count, for the dashboards' error bounds.
 
     Once repeated plays are removed, summing per track is one map-side aggregate, which
-    costs less than any summary of the plays and has no error at all.
+    costs less than any summary of the plays and has no error at all.  Tracks that were
+    never played count as 0, so there are fewer than k rows only if there are fewer tracks.
     """
     totals = distinct_plays(plays).groupBy("trackid").agg(F.sum(F.coalesce("playcount", F.lit(0))).cast("long").alias("totalplays"))
-    known = totals.join(tracks.select("trackid", "title"), "trackid")
+    known = tracks.select("trackid", "title").join(totals, "trackid", "left").fillna(0, ["totalplays"])
     return known.orderBy(F.desc("totalplays"), F.asc("trackid")).limit(k).select("trackid", "title", "totalplays")

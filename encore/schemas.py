@@ -50,6 +50,7 @@ FEEDS: dict[str, T.StructType] = {
         ("playcount", I), ("received_at", T.TimestampType()),
     ),
     "subscriptions": struct(("user_id", L), ("plan_id", L), ("start_date", D), ("end_date", D)),
+    "saved_tracks": struct(("save_id", L), ("userid", L), ("trackid", L), ("saved_on", D)),
     "change_requests": struct(
         ("request_seq", L), ("action", S), ("user_id", L), ("track_id", L), ("album_id", L),
         ("artist_id", L), ("playlist_id", L), ("plan_id", L), ("amount", MONEY),

@@ -5,9 +5,11 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.operators.loads import conform_schema
+from encore.operators.sketches import approx_top_tracks
 from encore.operators.subscriptions import coverage_spans
 from encore.plans import ingest
 from encore.schemas import OPERATIONAL
@@ -104,3 +106,23 @@ def test_a_session_without_a_shared_folder_is_refused():
 
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         store.work_root(Session())
+
+
+def test_amounts_load_in_any_notation_if_exact(spark):
+    schema = T.StructType([T.StructField("amount", T.DecimalType(10, 2))])
+
+    def loaded(text):
+        return conform_schema(spark.createDataFrame([(text,)], "amount string"), schema).collect()[0][0]
+
+    for text, value in [("1.2345e2", "123.45"), ("5E-2", "0.05"), ("-2.50e+0", "-2.50"), ("0e5", "0.00"), ("1e7", "10000000.00"), ("7.5000", "7.50")]:
+        assert loaded(text) == Decimal(value)
+    for text in ("5e-3", "1.2345e1", "1e8", "1e-40", "0.001", "2e", "99999999.999"):
+        with pytest.raises(Exception, match="cannot hold"):
+            loaded(text)
+
+
+def test_tracks_without_plays_fill_up_the_most_played(spark):
+    plays = spark.createDataFrame([(1, 5, 7, 3, 1)], "play_id long, userid long, trackid long, playcount int, received_at int").withColumn("date", F.lit("2024-01-01"))
+    tracks = spark.createDataFrame([(i, f"t{i}") for i in range(12)], "trackid long, title string")
+    found = approx_top_tracks(plays, tracks).collect()
+    assert [(r.trackid, r.totalplays) for r in found] == [(7, 3)] + [(i, 0) for i in (0, 1, 2, 3, 4, 5, 6, 8, 9)]
