@@ -6,7 +6,7 @@ ASCII white space; UTF-8 keeps those bytes out of other characters.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,20 @@ _BYTE[SPACE] = 0
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
+_forget: list[Callable[[], None]] = []
+
+
+def kept_between_tasks(forget: Callable[[], None]) -> None:
+    """Register how to give up what a worker keeps from task to task."""
+    _forget.append(forget)
+
+
+def free_worker() -> None:
+    """Give up what earlier tasks of other jobs have left in this worker, before work that needs the room."""
+    for forget in _forget:
+        forget()
+
+
 def texts(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a string column, and where each row's end; null rows are empty."""
     column = column.cast(pa.large_string()).fill_null("")

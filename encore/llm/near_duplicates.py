@@ -39,6 +39,7 @@ PIVOT_TURNS = 2
 LEVELS = 6
 WORDS = 32  # longs in a sketch
 SHORT = 8  # longs in its short form
+PARITY_SETS = 64
 LONG_BITS = 8192  # of the sketches that spare long sets the journey
 BROADCAST_ROWS = 1_000_000
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -176,9 +177,23 @@ def _sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     counts = np.diff(ends, prepend=0)
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(flat.mix(hashes + np.uint64(9)))])
     members = flat.mix(total[ends] - total[ends - counts] + counts.astype(np.uint64)).view(np.int64)
-    bits = np.repeat(np.arange(len(ends)) * 64 * WORDS, counts) + (hashes & np.uint64(64 * WORDS - 1)).astype(np.int64)
-    parity = np.bincount(bits, minlength=len(ends) * 64 * WORDS).astype(np.uint8) & 1
-    return hashes, ends, members, np.packbits(parity).view(np.int64)
+    return hashes, ends, members, _parity(hashes, ends)
+
+
+def _parity(hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A sketch of every set: which of its bits an odd number of hashes fall on.
+
+    Counting takes eight bytes a bit, so few sets are counted at a time.
+    """
+    width, sketches = 64 * WORDS, np.empty((len(ends), WORDS), np.int64)
+    for a in range(0, len(ends), PARITY_SETS):
+        own = ends[a : a + PARITY_SETS]
+        start = ends[a - 1] if a else 0
+        bits = np.repeat(np.arange(len(own)) * width, np.diff(own, prepend=start))
+        bits += (hashes[start : own[-1]] & np.uint64(width - 1)).astype(np.int64)
+        parity = (np.bincount(bits, minlength=len(own) * width) & 1).astype(np.uint8)
+        sketches[a : a + PARITY_SETS] = np.packbits(parity).view(np.int64).reshape(-1, WORDS)
+    return sketches.ravel()
 
 
 def _signed(batches: Iterable[pa.RecordBatch], rule: Rule, parts: int) -> Iterator[pa.RecordBatch]:
@@ -186,6 +201,7 @@ def _signed(batches: Iterable[pa.RecordBatch], rule: Rule, parts: int) -> Iterat
 
     A set that a task has met before adds its document and no more signatures.
     """
+    flat.free_worker()
     known: set[int] = set()
     entries: list[np.ndarray] = []
 

@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
+from encore.llm.flat import kept_between_tasks
 from encore.llm.words import KNOWN_WORDS, WordIds, gather
 
 JOINED_CHARS = 4096
@@ -78,3 +79,6 @@ def encoder(tokenizer: str, known: int = KNOWN_WORDS) -> WordIds:
     """The encoder of a tokenizer's text; a worker keeps it, with up to ``known`` words, between tasks."""
     words = _Words(tokenizer)
     return WordIds(words.words, words.text, known)
+
+
+kept_between_tasks(encoder.cache_clear)
