@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 NAMING = {
     "playlists": "userid", "track_likes": "userid", "payments": "user_id", "plays": "userid",
     "subscriptions": "user_id", "saved_tracks": "userid", "change_requests": "user_id",
-}
+}
 
 
 def duplicate_accounts(listeners: DataFrame) -> DataFrame:

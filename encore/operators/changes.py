@@ -110,7 +110,7 @@ def apply_like_requests(
         "last_remove": Running(removal, "max", include_current=False),
         "last_add": Running(F.when(is_add & ~F.col("rejected"), F.col("request_seq")), "max", include_current=False),
         "next_remove": Running(removal, "min", include_current=False, following=True),
-    })
+    })
     seen = (
         F.when(F.col("last_remove").isNotNull(), F.when(F.col("last_add") > F.col("last_remove"), 1).otherwise(0))
         .when(F.coalesce(F.col("c0"), F.lit(0)) > 0, F.col("c0"))

@@ -47,7 +47,7 @@ def test_revenue_is_earned_day_by_day(spark, scratch):
     day = dt.date(2024, 1, 31)
     plan = [{"subscription_plan_id": 1, "name": "a", "price": Decimal("9.99")}, {"subscription_plan_id": 2, "name": "free", "price": Decimal("0.00")}]
     given = [(day, "29.97", 1), (day, "29.97", 1), (day, "10.00", 2), (dt.date(2024, 2, 29), "0.33", 1), (dt.date(2024, 2, 29), "0.34", 1),
-             (dt.date(2024, 6, 30), "99999999.99", 1), (dt.date(2025, 1, 1), "5.00", 1), (None, "5.00", 1), (day, None, 1), (day, "-3.00", 1), (day, "7.00", 8)]
+             (dt.date(2024, 6, 30), "99999999.99", 1), (dt.date(2025, 1, 1), "5.00", 1), (None, "5.00", 1), (day, None, 1), (day, "-3.00", 1), (day, "7.00", 8)]
     payments = [{"payment_id": i, "date": d, "amount": a and Decimal(a), "subscription_plan_id": p} for i, (d, a, p) in enumerate(given)]
     folder = make_folder({"payments": payments, "subscription_plans": plan}, scratch)
     billed, earned = defaultdict(int), defaultdict(int)

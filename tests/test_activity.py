@@ -44,7 +44,7 @@ def test_stays_end_at_the_first_gap_and_open_ones_are_censored(spark):
         (8, 4, 21, 30, 7),  # covered up to the day before the last: lapses after 10 days
         (9, 5, 21, 31, 7),  # covered on the last day itself: open after 10 days
         (10, 6, 40, 50, 7), (11, 7, 3, 2, 7), (12, 9, 3, 9, 7),  # later, without cover, unknown listener
-    ]
+    ]
     coverage = spark.createDataFrame([(p, u, day(a), day(b), plan) for p, u, a, b, plan in given], "payment_id long, user_id long, date date, enddate date, subscription_plan_id long")
     stays = survival.first_stays(coverage, spark.range(1, 9).withColumnRenamed("id", "userid"), "2025-01-01")
     assert sorted(map(tuple, stays.collect())) == [(1, 7, 10, True), (2, 7, 19, True), (3, 7, 5, False), (4, 7, 10, True), (5, 7, 10, False)]

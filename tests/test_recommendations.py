@@ -45,7 +45,7 @@ def test_recommended_tracks_are_new_and_beat_popular_ones(spark, sf, tables):
             held[user].add(track)
     popular = [t for t, _ in tables.execute("""
         SELECT trackid, count(DISTINCT userid) FROM saved_tracks JOIN tracks USING (trackid) WHERE saved_on < DATE '2024-12-01'
-        GROUP BY 1 ORDER BY 2 DESC, 1""").fetchall()]
+        GROUP BY 1 ORDER BY 2 DESC, 1""").fetchall()]
 
     def recall(offer):
         return sum(len(held[u] & set(offer(u))) / len(held[u]) for u in held) / len(held)
