@@ -38,7 +38,7 @@ SUFFIX_LANGUAGE = {
     "it": "it", "pt": "pt", "br": "pt", "nl": "nl", "pl": "pl", "se": "sv", "dk": "da", "fi": "fi",
     "uk": "en", "us": "en", "au": "en", "nz": "en", "ie": "en", "ru": "ru", "ua": "uk", "tr": "tr",
     "gr": "el", "cz": "cs", "hu": "hu", "ro": "ro", "jp": "ja", "kr": "ko", "cn": "zh",
-}
+}
 
 
 @dataclass(frozen=True)

@@ -41,7 +41,7 @@ IBAN_LENGTH = {
         29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
     }.items()
     for code in codes.split()
-}
+}
 
 SPANS = "array<struct<kind:string,start:int,end:int,score:double>>"
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))

@@ -121,7 +121,7 @@ BASE = {
 def test_private_data_spans_and_redaction(spark):
     # All made up for this test.
     texts = ["a@b@c.org", "1.2.3.4.5.6.7.8 999.1.1.1", "card 4111 1111 1111 1111, not 4111 1111 1111 1112", "call +1 (555) 010-0199 or +1",
-             "IBAN GB82 WEST 1234 5698 7654 32", "ssn 078-05-1120", "part 078-05-1120", "password=cc7a6ea53eaeb8104f", None, "", "é " * 9 + "x@y.zz"]
+             "IBAN GB82 WEST 1234 5698 7654 32", "ssn 078-05-1120", "part 078-05-1120", "password=cc7a6ea53eaeb8104f", None, "", "é " * 9 + "x@y.zz"]
     checks = {
         "email": lambda s: True,
         "ip": lambda s: all(int(p) <= 255 for p in s.split(".")),

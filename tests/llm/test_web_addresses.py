@@ -20,7 +20,7 @@ def judged(url):
 def test_the_longest_rule_decides(spark):
     urls = [None, "", "example.com/en/1", "http://", "http://example.com", "https://Example.COM/en/1?x=/fr/", "http://www.example.com/en/1#a",
             "http://a.www.example.com/en/", "http://notexample.com/en/1", "x://y.net/es/z://a.com/", "http://É.net/fr/", "http://net/fr/1",
-            "http://u.net/FR/1", "http://a.org?b=http://c.com/", "http://..net/es/\n2", "a\nb://c.com/en/", "http://" + "a." * 5000 + "net/fr/"]
+            "http://u.net/FR/1", "http://a.org?b=http://c.com/", "http://..net/es/\n2", "a\nb://c.com/en/", "http://" + "a." * 5000 + "net/fr/"]
     pages = spark.createDataFrame([(i, u, "old") for i, u in enumerate(urls + urls[:3])], "page_id int, url string, verdict string")
     rows = web_addresses.judge(pages, spark.createDataFrame(web_addresses.RULES, RULES)).orderBy("page_id").collect()
     assert len(rows) == len(urls) + 3
