@@ -6,7 +6,8 @@ see folders that are complete.
 * An **appendable table** is a folder of load folders, ``<table>/load-<stamp>-<id>/``.
   Spark's file committer writes ``_SUCCESS`` into a load folder only after every data file
   is in place, so a load that stopped part-way has no marker and is never read.  A reader
-  sees the union of committed loads.
+  sees the union of committed loads.  A ``full-<stamp>-<id>/`` folder holds the whole
+  table anew: once committed, readers leave out everything loaded before it.
 * A **versioned root** holds complete versions side by side, ``<root>/v-<stamp>-<id>/``.
   Once every table of a version is written, a marker ``<root>/_committed/v-...`` is
   created; readers resolve the newest committed version.  The old version stays readable
@@ -119,9 +120,14 @@ def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
 
 
 def committed_loads(spark: SparkSession, table_path: str) -> list[str]:
-    """Load folders of a table that finished writing (carry ``_SUCCESS``), oldest first."""
-    loads = [d for d in child_dirs(spark, table_path) if d.startswith("load-")]
-    return [f"{table_path}/{d}" for d in loads if exists(spark, f"{table_path}/{d}/_SUCCESS")]
+    """Load folders that make up a table, oldest first: the newest full one and those after it.
+
+    Folders that did not finish writing (without ``_SUCCESS``) do not count.
+    """
+    loads = [d for d in child_dirs(spark, table_path) if d.startswith(("load-", "full-"))]
+    loads = [d for d in sorted(loads, key=lambda d: d[5:]) if exists(spark, f"{table_path}/{d}/_SUCCESS")]
+    newest = max((i for i, d in enumerate(loads) if d.startswith("full-")), default=0)
+    return [f"{table_path}/{d}" for d in loads[newest:]]
 
 
 def read_appendable(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:
@@ -136,14 +142,16 @@ def read_appendable(spark: SparkSession, table_path: str, schema: T.StructType)
     return spark.read.schema(schema).parquet(*loads)
 
 
-def append_load(df: DataFrame, table_path: str) -> int:
+def append_load(df: DataFrame, table_path: str, full: bool = False) -> int:
     """Write ``df`` as a new load folder of the table and return the rows written.
 
+    A ``full`` load takes the place of all earlier ones, at the moment it is complete.
+
     The count is observed while writing, so the data is computed once.  A batch with no
     rows still commits an (empty) load, which keeps the table readable.
     """
     obs = Observation()
-    folder = f"{table_path}/load-{stamp()}"
+    folder = f"{table_path}/{'full' if full else 'load'}-{stamp()}"
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(folder)
     return int(obs.get["rows"])
 

@@ -32,17 +32,25 @@ class BatchFolders:
     def write(self, batch_id: int, outputs: dict[str, DataFrame]) -> None:
         """Write every named output of one batch, then commit the batch; a replayed
         batch that is already committed is skipped."""
-        if self.committed(batch_id):
-            return
-        folder = f"{self.root}/batch-{batch_id:012d}-{store.stamp()}"
+        if not self.committed(batch_id):
+            self._commit(f"batch-{batch_id:012d}", outputs)
+
+    def write_after(self, outputs: dict[str, DataFrame]) -> None:
+        """Commit outputs that no batch of the stream holds, to be read after the newest one."""
+        self._commit(f"{(self._markers() or ['batch'])[-1]}-after", outputs)
+
+    def _commit(self, marker: str, outputs: dict[str, DataFrame]) -> None:
+        folder = f"{self.root}/{marker}-{store.stamp()}"
         for name, df in outputs.items():
             df.write.mode("errorifexists").parquet(f"{folder}/{name}")
-        store.touch(self.spark, self._marker(batch_id), folder)
+        store.touch(self.spark, f"{self.root}/_committed/{marker}", folder)
+
+    def _markers(self) -> list[str]:
+        return [m for m in store.child_files(self.spark, f"{self.root}/_committed") if m.startswith("batch")]
 
     def folders(self) -> list[str]:
         """Folders of the committed batches, in batch order."""
-        markers = [m for m in store.child_files(self.spark, f"{self.root}/_committed") if m.startswith("batch-")]
-        return [store.read_text(self.spark, f"{self.root}/_committed/{m}") for m in sorted(markers)]
+        return [store.read_text(self.spark, f"{self.root}/_committed/{m}") for m in self._markers()]
 
     def read(self, name: str, schema: T.StructType) -> DataFrame:
         """The union of output ``name`` over all committed batches (empty if none)."""
@@ -52,5 +60,6 @@ class BatchFolders:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def latest(self) -> str | None:
-        folders = self.folders()
-        return folders[-1] if folders else None
+        """Folder of the newest committed batch."""
+        markers = self._markers()
+        return store.read_text(self.spark, f"{self.root}/_committed/{markers[-1]}") if markers else None
