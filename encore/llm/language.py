@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import count
 from math import log
 
 import numpy as np
@@ -24,6 +25,7 @@ from encore.sources import store
 
 BITS = 16
 TRAINING_ROWS = 300
+TRAINING_PARTS = 256
 STEP_VALUES = 1 << 23  # likelihoods looked up at once
 TEMPER = 0.2  # neighbouring runs overlap, so each counts as a part of an observation
 DECLARED_RIGHT = 0.9
@@ -79,8 +81,11 @@ def train(documents: DataFrame, declared: str = "lang", rows: int = TRAINING_ROW
     """
     known = documents.select(_code(F.col(declared)).alias("language"), "text", F.xxhash64("text").alias("order"))
     known = known.where("language is not null and length(text) > 0")
-    place = F.row_number().over(Window.partitionBy("language").orderBy("order"))
-    chosen = known.select("language", "order").distinct().withColumn("place", place).where(F.col("place") <= rows).drop("place")
+    chosen = known.select("language", "order").distinct()
+    # A language may hold most texts: its first ones are found in parts before they are compared.
+    for group in (["language", F.pmod("order", F.lit(TRAINING_PARTS))], ["language"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("order"))
+        chosen = chosen.withColumn("place", place).where(F.col("place") <= rows).drop("place")
     texts = known.join(F.broadcast(chosen), ["language", "order"]).groupBy("language", "order").agg(F.min("text").alias("text"))
     # Texts of a language meet before they are counted, or every task would send its own counts of the same runs.
     counts = texts.select("language", "text").repartition("language").mapInArrow(_counted, "language string, run long, n long")
@@ -126,7 +131,7 @@ def _summed(shares: DataFrame, key: str) -> DataFrame:
 
 
 def host_priors(hosts: DataFrame, model: Model) -> DataFrame:
-    """Logarithm of how often each ``_host`` publishes each language, by the text alone.
+    """``_prior``, the logarithm of how often each ``_host`` publishes each language, by the text alone.
 
     A host's shares lean on those of its domain, and a domain's on those of all texts,
     by the weight of PRIOR_ROWS texts.
@@ -174,8 +179,11 @@ def identify(documents: DataFrame, model: Model, declared: str = "lang", address
     documents = documents.drop("language", "probability", "recognised")
     own = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema.fields)
     host = F.lower(F.regexp_extract(F.coalesce(F.col(address), F.lit("")), r"^(?:[a-zA-Z]+://)?([^/?#:]*)", 1))
-    documents = documents.withColumn("_host", host)
-    documents = documents.join(host_priors(documents, model), "_host", "left").withColumn("_said", _code(F.col(declared)))
+    taken = {name.lower() for name in documents.columns}
+    at, prior, said = (next(n for n in (name + "_" * i for i in count()) if n not in taken) for name in ("_host", "_prior", "_said"))
+    documents = documents.withColumn(at, host).withColumn(said, _code(F.col(declared)))
+    priors = host_priors(documents.select("text", F.col(at).alias("_host")), model)
+    documents = documents.join(priors.toDF(at, prior), at, "left")
     sent = documents.sparkSession.sparkContext.broadcast(model)
 
     def fused(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,8 +192,8 @@ def identify(documents: DataFrame, model: Model, declared: str = "lang", address
         for batch in batches:
             for part in flat.slices(batch, "text", flat.STEP_BYTES // 2):
                 column = {name: part.column(i) for i, name in enumerate(part.schema.names)}
-                logs = _likelihoods(column["text"], model) + column["_prior"].flatten().to_numpy().reshape(len(part), -1)
-                for row, code, name in zip(logs, column["_said"].to_pylist(), column["_host"].to_pylist(), strict=True):
+                logs = _likelihoods(column["text"], model) + column[prior].flatten().to_numpy().reshape(len(part), -1)
+                for row, code, name in zip(logs, column[said].to_pylist(), column[at].to_pylist(), strict=True):
                     country = SUFFIX_LANGUAGE.get(name.rpartition(".")[2]) if "." in name else None
                     add_evidence(row, places.get(code), DECLARED_RIGHT)
                     add_evidence(row, places.get(country), SUFFIX_RIGHT)
@@ -193,7 +201,7 @@ def identify(documents: DataFrame, model: Model, declared: str = "lang", address
                 empty = np.array([not n for n in pc.binary_length(column["text"]).to_pylist()])
                 best = np.where(empty, len(languages) - 1, shares.argmax(axis=1))
                 sure = np.where(empty, 1.0, shares.max(axis=1))
-                rest = part.drop_columns(["_host", "_prior", "_said"])
+                rest = part.drop_columns([at, prior, said])
                 found = [pa.array(languages[best].tolist(), pa.string()), pa.array(sure), pa.array((languages[best] != UNKNOWN) & (sure >= LEAST_PROBABILITY))]
                 yield pa.RecordBatch.from_arrays([*rest.columns, *found], [*rest.schema.names, "language", "probability", "recognised"])
 

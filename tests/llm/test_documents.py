@@ -4,6 +4,7 @@ import re
 import time
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -102,6 +103,22 @@ def test_language_joins_text_declaration_and_host(spark):
     assert not any(found[i].recognised for i in (102, 103, 104))
 
 
+def test_language_keeps_columns_whatever_their_names(spark):
+    rows = [(i, f"The house of number {i} stands by the river", "en", "a.org", "x", i, None) for i in range(20)]
+    columns = ["doc_id", "text", "lang", "source", "_prior", "_HOST", "_said"]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, _prior string, _HOST long, _said string")
+    found = language.identify(documents, language.train(documents))
+    assert found.columns == [*columns, "language", "probability", "recognised"]
+    assert sorted(tuple(r)[:8] for r in found.collect()) == [(*row, "en") for row in rows]
+
+
+def test_training_texts_are_those_with_the_smallest_hashes(spark):
+    texts = [f"made up text {i} {chr(97 + i % 26) * 9}" for i in range(600)]
+    documents = spark.createDataFrame([(t, "en") for t in texts * 2], "text string, lang string").repartition(7)
+    least = documents.select("text", "lang").distinct().orderBy(F.xxhash64("text")).limit(40)
+    assert np.array_equal(language.train(documents, rows=40).runs, language.train(least).runs)
+
+
 def test_every_declared_language_can_be_found(spark):
     codes = [a + b for a in "abcdefghijk" for b in "lmnopqrstuv"]
     rows = [(f"{code}{code[::-1]} {code * 3} " * 20 + str(i), code) for code in codes for i in range(2)]
