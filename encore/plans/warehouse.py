@@ -60,12 +60,13 @@ def _run_dir(root: str, run: str) -> str:
 
 
 def unfinished_run(spark: SparkSession, root: str) -> str | None:
-    """The newest build run under ``root`` that has no ``_complete`` marker."""
-    runs = store.child_dirs(spark, f"{root}/_runs")
-    for run in reversed(runs):
-        if not store.exists(spark, f"{_run_dir(root, run)}/_complete"):
-            return run
-    return None
+    """The newest build run under ``root``, if it has no ``_complete`` marker.
+
+    An older run that stopped says nothing any more: its tables may have been loaded from
+    other inputs than those of the runs after it.
+    """
+    newest = store.child_dirs(spark, f"{root}/_runs")[-1:]
+    return next((run for run in newest if not store.exists(spark, f"{_run_dir(root, run)}/_complete")), None)
 
 
 def load_warehouse(spark: SparkSession, star: Star, root: str, run: str | None = None) -> list[tuple[str, int]]:

@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from encore.plans import warehouse
 from encore.sources import store
 from encore.streaming.sinks import BatchFolders
 
@@ -47,3 +48,13 @@ def test_batch_folders_skip_replayed_batches(spark, scratch):
     sink.write(1, {"rows": spark.range(3).withColumn("b", F.lit(1))})
     got = sink.read("rows", spark.range(0).withColumn("b", F.lit(0)).schema)
     assert got.count() == 5
+
+
+def test_only_the_newest_run_is_resumed(spark, tmp_path):
+    root = str(tmp_path / "warehouse")
+    assert warehouse.unfinished_run(spark, root) is None
+    store.touch(spark, f"{root}/_runs/run-1/_started")
+    assert warehouse.unfinished_run(spark, root) == "run-1"
+    store.touch(spark, f"{root}/_runs/run-2/_started")
+    store.touch(spark, f"{root}/_runs/run-2/_complete")
+    assert warehouse.unfinished_run(spark, root) is None
