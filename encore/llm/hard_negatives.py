@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.llm.vectors import met, usable
+from encore.sources.store import materialize
 
 SCALE = 256
 BLOCK_ROWS = 8192
@@ -134,6 +135,7 @@ def mine(rows: DataFrame, anchors: DataFrame, rule: Rule = Rule()) -> DataFrame:
     best = Window.partitionBy("anchor_id").orderBy(F.desc("score"), "vec_id")
     found = met(rows, anchors, BLOCK_ROWS, BLOCK_ANCHORS).mapInArrow(positives, SCORED)
     found = found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= rule.positives).drop("place")
+    found = materialize(found, "positives")  # written once: three later steps read them
     scores = found.groupBy("anchor_id").agg(F.collect_list("score").alias("scores"))
     # One length for all, so that blocks of them are matrices: the last score repeats.
     scores = scores.withColumn("scores", F.slice(F.concat("scores", F.array_repeat(F.element_at("scores", -1), rule.positives)), 1, rule.positives))

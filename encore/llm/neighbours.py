@@ -171,10 +171,11 @@ def search(rows: DataFrame, queries: DataFrame, k: int = NEAREST) -> DataFrame:
     fits = F.size("embedding") == model.size
     row_blocks, n_rows = _blocks(rows.where(fits), BLOCK_ROWS)
     query_blocks, n_queries = _blocks(queries.where(fits), BLOCK_QUERIES)
-    # Every block of queries is dealt to every block of rows, by number.
+    # Every block of queries is dealt to every block of rows, by number.  These copies are
+    # more than size estimates tell, so the join must merge: a broadcast would gather them all.
     query_blocks = query_blocks.select(F.explode(F.sequence(F.lit(0), F.lit(n_rows - 1))).alias("block"), F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
     row_blocks = row_blocks.withColumn("block", F.spark_partition_id())
-    cells = row_blocks.join(query_blocks, "block").drop("block").repartition(n_rows * n_queries)
+    cells = row_blocks.join(query_blocks.hint("merge"), "block").drop("block").repartition(n_rows * n_queries)
     found = cells.mapInArrow(lambda b: _search(b, model, k), FOUND).select("query_id", F.inline("found"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

@@ -61,7 +61,12 @@ def in_blocks(rows: DataFrame, most: int) -> tuple[DataFrame, int]:
 
 
 def met(rows: DataFrame, queries: DataFrame, most_rows: int, most_queries: int) -> DataFrame:
-    """Every block of ``queries`` beside every block of ``rows``; their columns must differ in name."""
+    """Every block of ``queries`` beside every block of ``rows``; their columns must differ in name.
+
+    There is a copy of ``queries`` for each block of ``rows``.  Size estimates leave these
+    copies out, so the join is told to merge: a broadcast would gather them all in one process.
+    """
     rows, n = in_blocks(rows, most_rows)
     queries, _ = in_blocks(queries, most_queries)
-    return rows.join(queries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n - 1)))), "block").drop("block")
+    copies = queries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
+    return rows.join(copies.hint("merge"), "block").drop("block")

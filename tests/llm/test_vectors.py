@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from encore.llm import hard_negatives, whitening
+from encore.llm.vectors import met
 
 ODD = [None, [], [None] + [1.0] * 7, [float("nan")] * 8, [float("-inf")] * 8, [1.0], [1e30] * 8]
 COLUMNS = "vec_id long, embedding array<float>, label int"
@@ -33,6 +34,14 @@ def mined_by_loops(rows, anchors, rule):
     return sorted(out)
 
 
+def test_blocks_that_meet_are_not_broadcast(spark):
+    rows = spark.range(40).selectExpr("id AS vec_id", "array(1.0D, 2.0D) AS embedding")
+    queries = spark.range(7).selectExpr("id AS anchor_id", "array(3.0D) AS anchor")
+    blocks = met(rows, queries, 10, 3)
+    assert sum(len(r["vec_id"]) * len(r["anchor_id"]) for r in blocks.collect()) == 40 * 7
+    assert "Broadcast" not in blocks._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("rule", [hard_negatives.Rule(), hard_negatives.Rule(positives=2, negatives=40, least=10, most=100)])
 def test_hard_negatives_equal_a_search_of_all_rows(spark, vectors, rule, monkeypatch):
     monkeypatch.setattr(hard_negatives, "BLOCK_ROWS", 90)
