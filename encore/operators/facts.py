@@ -75,6 +75,15 @@ def fact_subscription(
     )
 
 
+def of_known_tracks(plays: DataFrame, tracks: DataFrame) -> DataFrame:
+    """The plays whose track is in the track table (repeats included).
+
+    A task keeps its share of the track ids in memory and lets the plays pass; a merge
+    join would sort all its plays first.
+    """
+    return plays.join(tracks.select("trackid").hint("shuffle_hash"), "trackid", "left_semi")
+
+
 def distinct_plays(plays: DataFrame) -> DataFrame:
     """One row per play_id, with the values of its first arrival.
 
@@ -132,7 +141,7 @@ def fact_play(plays: DataFrame, tracks: DataFrame, history: DataFrame, calendar:
     (user, day) keys for the lookup come straight from a narrow scan of the plays
     (repeats cannot change a distinct set), not from a second pass of the deduplication.
     """
-    user_days = plays.select("userid", "trackid", "date").join(tracks.select("trackid"), "trackid", "left_semi")
+    user_days = of_known_tracks(plays.select("userid", "trackid", "date"), tracks)
     return fact_play_from_daily(daily_plays(plays, tracks), history, calendar, user_days)
 
 

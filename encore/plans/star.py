@@ -98,13 +98,13 @@ class Star:
     def versioned_plays(self) -> DataFrame:
         """Daily plays with the user version in force, without the calendar join."""
         plays, tracks = self.src["plays"], self.src["tracks"]
-        user_days = plays.select("userid", "trackid", "date").join(tracks.select("trackid"), "trackid", "left_semi")
+        user_days = facts.of_known_tracks(plays.select("userid", "trackid", "date"), tracks)
         return facts.with_version(self.daily_plays, self.dim_user_history, user_days)
 
     @cached_property
     def known_track_plays(self) -> DataFrame:
         """Raw plays of tracks present in the track table (repeats included)."""
-        return self.src["plays"].join(self.src["tracks"].select("trackid"), "trackid", "left_semi")
+        return facts.of_known_tracks(self.src["plays"], self.src["tracks"])
 
 
 WAREHOUSE_TABLES = [

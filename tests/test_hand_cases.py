@@ -221,3 +221,11 @@ def test_audits_find_planted_violations(spark):
     assert refs == {("albums", "artistid", 1, 99), ("payments", "user_id", 1, 3), ("payments", "subscription_plan_id", 1, 8)}
     limits = {(r["table_name"], r["column_name"], r["row_key"], r["length"]) for r in integrity.audit_column_limits(spark, folder).collect()}
     assert limits == {("listeners", "email", 1, 256), ("payments", "method", 1, 51)}
+
+
+def test_plays_are_not_sorted_to_find_known_tracks(spark):
+    plays = spark.createDataFrame([(1, 5), (1, 5), (2, 6), (3, None)], "userid long, trackid long")
+    known = facts.of_known_tracks(plays, spark.createDataFrame([(5,), (7,)], "trackid long"))
+    assert sorted(r["userid"] for r in known.collect()) == [1, 1]
+    plan = known._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort " not in plan
