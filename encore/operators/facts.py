@@ -102,15 +102,14 @@ def daily_plays(plays: DataFrame, tracks: DataFrame) -> DataFrame:
 
     NULL play counts count as 0.  The daily sum is a partial aggregate over rows still
     spread by play_id, so even a (user, track, day) holding a large share of all plays
-    is combined map-side before its shuffle.  Unknown tracks drop out at the join;
-    Spark picks a broadcast for a small track table and a skew-split sort-merge join
-    (adaptive execution) for a large one.
+    is combined map-side before its shuffle.  Unknown tracks drop out at the join, which
+    keeps a task's share of the tracks in memory and does not sort the plays.
     """
     per_day = distinct_plays(plays).groupBy("userid", "trackid", "date").agg(
         F.sum(F.coalesce(F.col("playcount"), F.lit(0)).cast("long")).alias("playcount")
     )
     secs = tracks.select("trackid", duration_seconds(F.col("duration")).alias("secs"))
-    return per_day.join(secs, "trackid").select(
+    return per_day.join(secs.hint("shuffle_hash"), "trackid").select(
         "userid", "trackid", "date", "playcount",
         (F.col("playcount") * F.col("secs")).alias("listeningtime"),
     )
