@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.operators.dimensions import DIM_USER_SQL, as_date, dated_payments, first_payment_date
-from encore.operators.facts import DAILY_PLAYS_SQL, FACT_PLAY_SQL, FACT_SUBSCRIPTION_SQL
+from encore.operators.facts import DAILY_PLAYS_SQL, FACT_PLAY_SQL, FACT_SUBSCRIPTION_SQL, of_known_tracks
 
 
 def with_play_dates(fact_play: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -176,7 +176,7 @@ def listener_cohort_retention(listeners: DataFrame, payments: DataFrame, plays:
     cohorts = first.select("userid", F.trunc("firstdate", "month").alias("cohort"))
     sizes = cohorts.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
     months = plays.select("userid", "trackid", F.trunc("date", "month").alias("active")).distinct()
-    active = months.join(tracks.select("trackid"), "trackid", "left_semi").select("userid", "active").distinct()
+    active = of_known_tracks(months, tracks).select("userid", "active").distinct()
     kept = active.join(cohorts, "userid").where("active > cohort").groupBy("cohort", "active").agg(F.count(F.lit(1)).alias("retained"))
     return kept.join(sizes, "cohort").select(
         F.year("cohort").alias("cohort_year"), F.month("cohort").alias("cohort_month"), F.year("active").alias("year"),
