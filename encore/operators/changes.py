@@ -27,13 +27,14 @@ request and the new versions of the tables it changes; the caller writes them.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.operators.dimensions import DEFAULT_AS_OF, as_date
 from encore.operators.scan import Running, running, running_all
-from encore.sources.store import materialize
+from encore.sources.store import materialize, together
 
 NAME_LIMIT = 255
 METHOD_LIMIT = 50
@@ -314,6 +315,17 @@ def _stage(df: DataFrame) -> DataFrame:
     return materialize(df, "catalogue-round")
 
 
+def _stage_all(*dfs: DataFrame) -> list[DataFrame]:
+    """``_stage`` for DataFrames that can be written at the same time."""
+    return together(*(partial(_stage, df) for df in dfs))
+
+
+def _album_births(albums: DataFrame, created: DataFrame) -> DataFrame:
+    """Stored albums, born before every request, and created ones."""
+    stored = albums.select("albumid", F.lit(0).cast("long").alias("born"), "artistid")
+    return stored.unionByName(created.select("albumid", "born", "artistid"))
+
+
 def _alive(born: str, died: str) -> Column:
     return F.col(born).isNotNull() & (F.col(born) < F.col("request_seq")) & (
         F.col(died).isNull() | (F.col(died) > F.col("request_seq"))
@@ -378,9 +390,9 @@ def apply_catalog_requests(
         F.col("artist_id").alias("artistid"), "request_seq", F.lit(0).cast("long").alias("delta"), F.lit(1).alias("is_del")
     )
     # Only what some request wants deleted needs its references counted.
-    asked_albums, asked_artists = (_stage(d.select(key).distinct()) for d, key in ((del_albums, "albumid"), (del_artists, "artistid")))
+    asked_albums, asked_artists = _stage_all(del_albums.select("albumid").distinct(), del_artists.select("artistid").distinct())
     deletes = not (asked_albums.isEmpty() and asked_artists.isEmpty())
-    keep = _stage if deletes else lambda df: df  # without deletes each plan is run once
+    keep_all = _stage_all if deletes else lambda *dfs: dfs  # without deletes each plan is run once
 
     ca_bad = too_long("name") | too_long("genre")
     new_artists = reqs.where(F.col("action") == "create_artist").select(
@@ -390,8 +402,7 @@ def apply_catalog_requests(
     )
     artist_births = artists.select("artistid", F.lit(0).cast("long").alias("born")).unionByName(
         new_artists.where(F.col("outcome") == "inserted").select("artistid", F.col("request_seq").alias("born"))
-    ).transform(keep)
-
+    )
     album_reqs = (
         reqs.where(F.col("action") == "create_album")
         .select(
@@ -399,7 +410,6 @@ def apply_catalog_requests(
             (too_long("title") | too_long("genre")).alias("len_bad"),
         )
         .join(artist_births.withColumnRenamed("artistid", "artist_id").withColumnRenamed("born", "a_born"), "artist_id", "left")
-        .transform(keep)
     )
     assigns = (
         reqs.where(F.col("action") == "add_track_to_album")
@@ -408,14 +418,14 @@ def apply_catalog_requests(
             tracks.select(F.col("trackid").alias("track_id"), F.col("albumid").alias("orig_album"), F.lit(True).alias("track_found")),
             "track_id", "left",
         )
-        .transform(keep)
-    )
-    album_base = (
-        tracks.join(asked_albums, "albumid", "left_semi").groupBy("albumid").agg(F.count(F.lit(1)).alias("base")).transform(keep)
     )
+    album_base = tracks.join(asked_albums, "albumid", "left_semi").groupBy("albumid").agg(F.count(F.lit(1)).alias("base"))
     artist_base = (
         tracks.select("artistid").unionByName(albums.select("artistid")).join(asked_artists, "artistid", "left_semi")
-        .groupBy("artistid").agg(F.count(F.lit(1)).alias("base")).transform(keep)
+        .groupBy("artistid").agg(F.count(F.lit(1)).alias("base"))
+    )
+    artist_births, album_reqs, assigns, album_base, artist_base = keep_all(
+        artist_births, album_reqs, assigns, album_base, artist_base
     )
 
     death_schema = "id long, died long"
@@ -434,9 +444,7 @@ def apply_catalog_requests(
             (F.col("request_seq") + F.lit(bb)).alias("albumid"), F.col("request_seq").alias("born"),
             F.col("artist_id").alias("artistid"), "title", "genre", F.col("date_arg").alias("releasedate"),
         )
-        album_births = albums.select("albumid", F.lit(0).cast("long").alias("born"), "artistid").unionByName(
-            created.select("albumid", "born", "artistid")
-        )
+        album_births = _album_births(albums, created)
         asg = assigns.join(
             album_births.select(F.col("albumid").alias("album_id"), F.col("born").alias("b_born")), "album_id", "left"
         ).join(album_death.withColumnRenamed("albumid", "album_id").withColumnRenamed("died", "b_died"), "album_id", "left")
@@ -452,7 +460,9 @@ def apply_catalog_requests(
     while deletes:
         rounds += 1
         ca, created, album_births, asg = resolve(album_death, artist_death)
-        moves = asg.where(F.col("outcome") == "updated")
+        # Both are used several times below; written once, they keep the plans of a round short.
+        moves, created = _stage_all(asg.where(F.col("outcome") == "updated"), created)
+        album_births = _album_births(albums, created)
         moves = running(moves, ["track_id"], "request_seq", F.col("request_seq"), "max", "prev_seq", False)
         earlier = moves.select(
             "track_id", F.col("request_seq").alias("prev_seq"), F.col("album_id").alias("prev_album")
@@ -486,7 +496,10 @@ def apply_catalog_requests(
             .unionByName(del_artists)
         )
         new_artist_death = _first_clear_delete(artist_events, "artistid", artist_base, artist_births).transform(_stage)
-        moved = _changed(album_death, new_album_death, "albumid") + _changed(artist_death, new_artist_death, "artistid")
+        moved = sum(together(
+            partial(_changed, album_death, new_album_death, "albumid"),
+            partial(_changed, artist_death, new_artist_death, "artistid"),
+        ))
         album_death, artist_death = new_album_death, new_artist_death
         if moved == 0:
             break

@@ -8,6 +8,8 @@ so readers never see half of a batch.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +23,8 @@ from encore.sources.tables import SourceTables, conform
 def write_version(spark: SparkSession, root: str, tables: dict[str, DataFrame], outcomes: DataFrame) -> str:
     """Write new table versions and outcomes as one committed version; return its folder."""
     name, folder = store.new_version(root)
-    for table, df in tables.items():
-        conform(df, SOURCES[table]).write.mode("errorifexists").parquet(f"{folder}/{table}")
-    outcomes.write.mode("errorifexists").parquet(f"{folder}/outcomes")
+    outputs = {t: conform(df, SOURCES[t]) for t, df in tables.items()} | {"outcomes": outcomes}
+    store.together(*(partial(df.write.mode("errorifexists").parquet, f"{folder}/{name}") for name, df in outputs.items()))
     store.commit_version(spark, root, name)
     return folder
 
@@ -132,15 +133,20 @@ def apply_all(spark: SparkSession, src: SourceTables, requests: DataFrame, as_of
     """
     store.work_root(spark)
     ids = base_ids or {}
-    likes = changes.apply_like_requests(requests, src["track_likes"], src["listeners"], src["tracks"], ids.get("track_likes"))
+    # Both write intermediate results, and neither needs the other's.
+    likes, cat = store.together(
+        lambda: changes.apply_like_requests(
+            requests, src["track_likes"], src["listeners"], src["tracks"], ids.get("track_likes")
+        ),
+        lambda: changes.apply_catalog_requests(
+            requests, src["artists"], src["albums"], src["tracks"], ids.get("artists"), ids.get("albums")
+        ),
+    )
     pays = changes.apply_payment_requests(
         requests, src["payments"], src["subscriptions"], src["listeners"], src["subscription_plans"], as_of, ids.get("payments")
     )
     emails = changes.apply_email_requests(requests, src["listeners"])
     lists = changes.apply_playlist_requests(requests, src["playlists"], src["listeners"], ids.get("playlists"))
-    cat = changes.apply_catalog_requests(
-        requests, src["artists"], src["albums"], src["tracks"], ids.get("artists"), ids.get("albums")
-    )
     outcomes = (
         likes.outcomes.select("request_seq", "action", "outcome")
         .unionByName(pays.outcomes.select("request_seq", "action", "outcome"))

@@ -9,6 +9,8 @@ overwritten or deleted.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -41,8 +43,7 @@ class BatchFolders:
 
     def _commit(self, marker: str, outputs: dict[str, DataFrame]) -> None:
         folder = f"{self.root}/{marker}-{store.stamp()}"
-        for name, df in outputs.items():
-            df.write.mode("errorifexists").parquet(f"{folder}/{name}")
+        store.together(*(partial(df.write.mode("errorifexists").parquet, f"{folder}/{name}") for name, df in outputs.items()))
         store.touch(self.spark, f"{self.root}/_committed/{marker}", folder)
 
     def _markers(self) -> list[str]:

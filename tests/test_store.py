@@ -1,6 +1,7 @@
 """Appendable tables show committed loads only; versioned roots switch on commit."""
 
 import os
+import threading
 
 from pyspark.sql import functions as F
 
@@ -50,6 +51,25 @@ def test_batch_folders_skip_replayed_batches(spark, scratch):
     assert got.count() == 5
 
 
+def test_outputs_of_a_batch_are_written_at_the_same_time(spark, scratch):
+    both_begun = threading.Barrier(2, timeout=20)
+
+    class Output:
+        """Stands in for a DataFrame whose writing ends only once the other one's has begun."""
+
+        write = property(lambda self: self)
+
+        def mode(self, _):
+            return self
+
+        def parquet(self, _):
+            both_begun.wait()
+
+    sink = BatchFolders(spark, os.path.join(scratch, "joint-batches"))
+    sink.write(0, {"first": Output(), "second": Output()})
+    assert sink.committed(0)
+
+
 def test_only_the_newest_run_is_resumed(spark, tmp_path):
     root = str(tmp_path / "warehouse")
     assert warehouse.unfinished_run(spark, root) is None
