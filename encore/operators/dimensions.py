@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions import coverage_end, duration_seconds, parse_duration
+from encore.operators.spread import spread
 
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
 
@@ -91,7 +92,7 @@ def payment_coverage(payments: DataFrame, plans: DataFrame) -> DataFrame:
 def _versions(listeners: DataFrame, coverage: DataFrame, as_of) -> DataFrame:
     """Listeners left-joined to (userid, startdate, enddate) rows, with the current flag."""
     users = listeners.select("userid", "username", "email")
-    out = users.join(coverage, "userid", "left")
+    out = users.join(spread(coverage, "userid"), "userid", "left")
     return out.select(
         "userid", "username", "email", "startdate", "enddate",
         F.coalesce(as_date(as_of) <= F.col("enddate"), F.lit(False)).alias("iscurrent"),
@@ -125,10 +126,10 @@ def day_versions(payments: DataFrame, plans: DataFrame) -> DataFrame:
 
     The day's payment with the greatest id decides the coverage end; ids are unique, so
     the two ``max_by`` columns come from that one payment, and their fixed-width
-    buffers let Spark use a hash aggregate with a map-side partial step.
+    buffers let Spark use a hash aggregate.
     """
     days = (
-        dated_payments(payments)
+        spread(dated_payments(payments), "user_id", "date")
         .groupBy(F.col("user_id").alias("userid"), F.col("date").alias("startdate"))
         .agg(
             F.max_by("amount", "payment_id").alias("amount"),

@@ -15,6 +15,7 @@ from encore.operators.dimensions import (
     dated_payments,
     plan_prices,
 )
+from encore.operators.spread import spread
 
 
 def fact_streaming(tracks: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def fact_subscription(
     all of their payment days rather than landing in one task.
     """
     prices = plan_prices(plans)
-    dated = dated_payments(payments).repartition("user_id", "date")
+    dated = spread(dated_payments(payments), "user_id", "date")
     priced = dated.join(prices, dated["subscription_plan_id"] == prices["plan_id"], "left")
     day = Window.partitionBy("user_id", "date")
     last = F.max_by(F.struct("amount", "plan_price"), F.col("payment_id")).over(day)
@@ -90,26 +91,28 @@ def distinct_plays(plays: DataFrame) -> DataFrame:
     Copies of a play are promised to agree apart from ``received_at``; should a
     redelivery differ, the earliest delivery decides (exact copies share their arrival
     time and all values).  One ``min_by`` per column keeps every aggregation buffer
-    fixed-width, so Spark runs a hash aggregate with a map-side partial step, and
-    grouping on play_id spreads rows uniformly whatever the user or track skew.
+    fixed-width, so Spark runs a hash aggregate.  Few plays repeat, so they are dealt out
+    by play_id before any aggregation, which spreads rows uniformly whatever the user or
+    track skew and shuffles them without the arrival time beside every value.
     """
     cols = ["userid", "trackid", "date", "playcount"]
-    return plays.groupBy("play_id").agg(*[F.min_by(c, "received_at").alias(c) for c in cols])
+    dealt = spread(plays.select("play_id", *cols, "received_at"), "play_id")
+    return dealt.groupBy("play_id").agg(*[F.min_by(c, "received_at").alias(c) for c in cols])
 
 
 def daily_plays(plays: DataFrame, tracks: DataFrame) -> DataFrame:
     """Distinct plays of known tracks summed per (userid, trackid, date), with seconds.
 
-    NULL play counts count as 0.  The daily sum is a partial aggregate over rows still
-    spread by play_id, so even a (user, track, day) holding a large share of all plays
-    is combined map-side before its shuffle.  Unknown tracks drop out at the join, which
-    keeps a task's share of the tracks in memory and does not sort the plays.
+    NULL play counts count as 0.  The sum of a (user, track, day) is kept in one buffer,
+    however many plays it has.  Unknown tracks drop out at the join, which keeps a task's
+    share of the tracks in memory and does not sort the plays.
     """
-    per_day = distinct_plays(plays).groupBy("userid", "trackid", "date").agg(
+    first = distinct_plays(plays).select("userid", "trackid", "date", "playcount")
+    per_day = spread(first, "userid", "trackid", "date").groupBy("userid", "trackid", "date").agg(
         F.sum(F.coalesce(F.col("playcount"), F.lit(0)).cast("long")).alias("playcount")
     )
     secs = tracks.select("trackid", duration_seconds(F.col("duration")).alias("secs"))
-    return per_day.join(secs.hint("shuffle_hash"), "trackid").select(
+    return spread(per_day, "trackid").join(secs.hint("shuffle_hash"), "trackid").select(
         "userid", "trackid", "date", "playcount",
         (F.col("playcount") * F.col("secs")).alias("listeningtime"),
     )
@@ -128,7 +131,7 @@ def version_in_force(user_days: DataFrame, history: DataFrame) -> DataFrame:
         "userid", F.col("startdate").alias("date"), F.col("startdate").alias("vstart"), F.lit(0).alias("kind")
     )
     w = Window.partitionBy("userid").orderBy("date", "kind").rowsBetween(Window.unboundedPreceding, 0)
-    carried = days.unionByName(starts).withColumn("startdate", F.last("vstart", ignorenulls=True).over(w))
+    carried = spread(days.unionByName(starts), "userid").withColumn("startdate", F.last("vstart", ignorenulls=True).over(w))
     return carried.where(F.col("kind") == 1).select("userid", "date", "startdate")
 
 
@@ -146,8 +149,8 @@ def fact_play(plays: DataFrame, tracks: DataFrame, history: DataFrame, calendar:
 
 def with_version(daily: DataFrame, history: DataFrame, user_days: DataFrame | None = None) -> DataFrame:
     """Daily plays with ``startdate``, the user version in force on the play date."""
-    keys = (daily if user_days is None else user_days).select("userid", "date").distinct()
-    return daily.join(version_in_force(keys, history), ["userid", "date"], "left")
+    keys = spread((daily if user_days is None else user_days).select("userid", "date"), "userid", "date").distinct()
+    return spread(daily, "userid", "date").join(version_in_force(keys, history), ["userid", "date"], "left")
 
 
 def fact_play_from_daily(

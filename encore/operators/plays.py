@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions import floor_div
+from encore.operators.spread import spread
 
 PLAY_COLUMNS = ["play_id", "userid", "trackid", "date", "playcount", "received_at"]
 
@@ -25,7 +26,7 @@ def dedupe_plays(plays: DataFrame) -> DataFrame:
     delivery's values are kept.
     """
     values = [F.min_by(c, "received_at").alias(c) for c in PLAY_COLUMNS[1:-1]]
-    return plays.groupBy("play_id").agg(*values, F.min("received_at").alias("received_at"))
+    return spread(plays, "play_id").groupBy("play_id").agg(*values, F.min("received_at").alias("received_at"))
 
 
 def utc_date(ts: Column) -> Column:
