@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from encore.operators.dimensions import DIM_USER_SQL, as_date, dated_payments, first_payment_date
 from encore.operators.facts import DAILY_PLAYS_SQL, FACT_PLAY_SQL, FACT_SUBSCRIPTION_SQL, of_known_tracks
+from encore.operators.spread import spread
 
 
 def with_play_dates(fact_play: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -25,13 +26,19 @@ def _ym(col: str = "date"):
     return F.year(col).alias("year"), F.month(col).alias("month")
 
 
+def _listener_months(plays: DataFrame, *columns: str) -> DataFrame:
+    """Year, month and listener of every row, with the rows of one listener and month together."""
+    return spread(plays.select("userid", *_ym(), *columns), "year", "month", "userid")
+
+
 def monthly_active_users(play_days: DataFrame) -> DataFrame:
     """Distinct listeners per calendar month of play; months without plays are absent.
 
     ``play_days`` needs only ``userid`` and ``date``; repeated plays cannot change a
     distinct count, so raw plays of known tracks serve as well as daily plays.
     """
-    return play_days.groupBy(*_ym()).agg(F.countDistinct("userid").alias("monthlyactiveusers"))
+    months = _listener_months(play_days)
+    return months.groupBy("year", "month").agg(F.countDistinct("userid").alias("monthlyactiveusers"))
 
 
 def monthly_revenue(fact_subscription: DataFrame, by_plan: bool = False) -> DataFrame:
@@ -104,7 +111,8 @@ def revenue_by_artist(
 def user_engagement(daily: DataFrame) -> DataFrame:
     """Distinct listeners and total listening seconds per calendar month, in date order."""
     return (
-        daily.groupBy(*_ym())
+        _listener_months(daily, "listeningtime")
+        .groupBy("year", "month")
         .agg(
             F.countDistinct("userid").alias("activeusers"),
             F.sum("listeningtime").cast("long").alias("totallisteningtime"),

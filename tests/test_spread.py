@@ -30,6 +30,7 @@ def largest_share(df):
 
 def test_a_task_gets_a_bounded_share_of_the_plays(small_shares, plays):
     assert largest_share(facts.distinct_plays(plays)) < 100_000 / 8
+    assert largest_share(reports._listener_months(plays)) < 100_000 / 8
 
 
 def test_small_files_are_left_alone(plays):
