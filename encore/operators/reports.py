@@ -90,9 +90,10 @@ def revenue_by_artist(
         .agg(F.sum("monthlyfee").alias("fees"))
     )
     artist_of = tracks.select("trackid", "artistid").join(artists.select("artistid"), "artistid", "left_semi")
+    played = fact_play.where(F.col("startdate").isNotNull()).select("userid", "startdate", "trackid")
+    played = spread(played, "trackid").join(artist_of, "trackid")
     rows = (
-        fact_play.where(F.col("startdate").isNotNull())
-        .join(artist_of, "trackid")
+        spread(played.select("userid", "startdate", "artistid"), "userid", "startdate")
         .groupBy("userid", "startdate", "artistid")
         .agg(F.count(F.lit(1)).alias("n"))
     )
