@@ -104,62 +104,51 @@ def daily_plays(plays: DataFrame, tracks: DataFrame) -> DataFrame:
     """Distinct plays of known tracks summed per (userid, trackid, date), with seconds.
 
     NULL play counts count as 0.  The sum of a (user, track, day) is kept in one buffer,
-    however many plays it has.  Unknown tracks drop out at the join, which keeps a task's
-    share of the tracks in memory and does not sort the plays.
+    however many plays it has.  Plays dealt out by track are both summed and joined where
+    they are.  Unknown tracks drop out at the join, which keeps a task's share of the tracks
+    in memory and does not sort the plays.
     """
     first = distinct_plays(plays).select("userid", "trackid", "date", "playcount")
-    per_day = spread(first, "userid", "trackid", "date").groupBy("userid", "trackid", "date").agg(
+    per_day = spread(first, "trackid").groupBy("userid", "trackid", "date").agg(
         F.sum(F.coalesce(F.col("playcount"), F.lit(0)).cast("long")).alias("playcount")
     )
     secs = tracks.select("trackid", duration_seconds(F.col("duration")).alias("secs"))
-    return spread(per_day, "trackid").join(secs.hint("shuffle_hash"), "trackid").select(
+    return per_day.join(secs.hint("shuffle_hash"), "trackid").select(
         "userid", "trackid", "date", "playcount",
         (F.col("playcount") * F.col("secs")).alias("listeningtime"),
     )
 
 
-def version_in_force(user_days: DataFrame, history: DataFrame) -> DataFrame:
-    """For each (userid, date), the greatest version startdate on or before that date.
-
-    An as-of join done as one ordered pass per user: the day keys and the version starts
-    are unioned and the last start seen is carried forward.  Both inputs hold at most one
-    row per user and calendar day, so a user's group is bounded by the calendar span
-    however many plays that user makes.
-    """
-    days = user_days.select("userid", "date", F.lit(None).cast("date").alias("vstart"), F.lit(1).alias("kind"))
-    starts = history.where(F.col("startdate").isNotNull()).select(
-        "userid", F.col("startdate").alias("date"), F.col("startdate").alias("vstart"), F.lit(0).alias("kind")
-    )
-    w = Window.partitionBy("userid").orderBy("date", "kind").rowsBetween(Window.unboundedPreceding, 0)
-    carried = spread(days.unionByName(starts), "userid").withColumn("startdate", F.last("vstart", ignorenulls=True).over(w))
-    return carried.where(F.col("kind") == 1).select("userid", "date", "startdate")
-
-
 def fact_play(plays: DataFrame, tracks: DataFrame, history: DataFrame, calendar: DataFrame) -> DataFrame:
     """Plays per (userid, trackid, day) with listening seconds and the user version in force.
 
     The version is the user's latest payment day on or before the play date, expired or
-    not; NULL for plays before a user's first payment and for unknown users.  The
-    (user, day) keys for the lookup come straight from a narrow scan of the plays
-    (repeats cannot change a distinct set), not from a second pass of the deduplication.
+    not; NULL for plays before a user's first payment and for unknown users.
     """
-    user_days = of_known_tracks(plays.select("userid", "trackid", "date"), tracks)
-    return fact_play_from_daily(daily_plays(plays, tracks), history, calendar, user_days)
+    return fact_play_from_daily(daily_plays(plays, tracks), history, calendar)
 
 
-def with_version(daily: DataFrame, history: DataFrame, user_days: DataFrame | None = None) -> DataFrame:
-    """Daily plays with ``startdate``, the user version in force on the play date."""
-    keys = spread((daily if user_days is None else user_days).select("userid", "date"), "userid", "date").distinct()
-    return spread(daily, "userid", "date").join(version_in_force(keys, history), ["userid", "date"], "left")
+def with_version(daily: DataFrame, history: DataFrame) -> DataFrame:
+    """Daily plays with ``startdate``, the user version in force on the play date.
 
+    A version is in force until the user's next one starts, so a play day falls into one
+    version at most.  A task keeps its share of the versions in memory and lets the plays
+    pass; the plays of a very active listener may be split over several tasks.
+    """
+    following = F.lead("startdate").over(Window.partitionBy("userid").orderBy("startdate"))
+    versions = history.where(F.col("startdate").isNotNull()).select(
+        F.col("userid").alias("_userid"), "startdate", following.alias("_until")
+    )
+    in_force = (F.col("date") >= F.col("startdate")) & (F.col("_until").isNull() | (F.col("date") < F.col("_until")))
+    joined = daily.join(versions.hint("shuffle_hash"), (F.col("userid") == F.col("_userid")) & in_force, "left")
+    return joined.drop("_userid", "_until")
 
-def fact_play_from_daily(
-    daily: DataFrame, history: DataFrame, calendar: DataFrame, user_days: DataFrame | None = None
-) -> DataFrame:
+
+def fact_play_from_daily(daily: DataFrame, history: DataFrame, calendar: DataFrame) -> DataFrame:
     """fact_play from daily plays (userid, trackid, date, playcount, listeningtime)."""
     days = calendar.select("dateid", "date")
     return (
-        with_version(daily, history, user_days)
+        with_version(daily, history)
         .join(days, "date", "left")
         .select("userid", "trackid", "dateid", "startdate", "playcount", "listeningtime")
     )

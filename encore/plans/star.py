@@ -97,9 +97,7 @@ class Star:
     @cached_property
     def versioned_plays(self) -> DataFrame:
         """Daily plays with the user version in force, without the calendar join."""
-        plays, tracks = self.src["plays"], self.src["tracks"]
-        user_days = facts.of_known_tracks(plays.select("userid", "trackid", "date"), tracks)
-        return facts.with_version(self.daily_plays, self.dim_user_history, user_days)
+        return facts.with_version(self.daily_plays, self.dim_user_history)
 
     @cached_property
     def known_track_plays(self) -> DataFrame:

@@ -1,8 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from encore.operators import dimensions, facts, reports, spread
+from encore.operators import dimensions, facts, loads, reports, spread
 from encore.plans import reporting, star
+from encore.sources import store
 from tests.conftest import assert_same
 
 SHARE = 50_000
@@ -47,3 +48,19 @@ def test_small_files_are_left_alone(plays):
 ])
 def test_results_do_not_depend_on_the_shares(spark, sf, small_shares, query, sql):
     assert_same(query(spark, sf), sf, sql)
+
+
+def optimized(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_the_version_lookup_reads_the_plays_once(spark, plays):
+    tracks = spark.createDataFrame([(1, "00:03:00")], "trackid long, duration string")
+    history = spark.createDataFrame([], "userid long, startdate date")
+    calendar = spark.createDataFrame([], "dateid int, date date")
+    assert optimized(facts.fact_play(plays, tracks, history, calendar)).count("parquet") == 1
+
+
+def test_the_first_load_compares_with_nothing(spark, plays, tmp_path):
+    stored = store.read_appendable(spark, str(tmp_path / "absent"), plays.schema)
+    assert "Join" not in optimized(loads.load_new_rows(plays, stored, ["userid", "trackid"]))
