@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from encore.operators.dimensions import payment_coverage
 from encore.operators.scan import running
+from encore.operators.spread import spread
 from encore.sources.store import fresh_folder, materialize
 
 GRACE_DAYS = 30
@@ -68,9 +69,8 @@ def renewal_examples(payments: DataFrame, plans: DataFrame, listeners: DataFrame
 
     # Plays in (day - RECENT_DAYS, day]: running play totals per listener and day, read
     # at the two edges of each window.
-    play_days = plays.groupBy(F.col("userid").alias("user_id"), _day("date").alias("d")).agg(
-        F.count(F.lit(1)).alias("plays")
-    )
+    play_days = spread(plays.select(F.col("userid").alias("user_id"), _day("date").alias("d")), "user_id", "d")
+    play_days = play_days.groupBy("user_id", "d").agg(F.count(F.lit(1)).alias("plays"))
     edges = cov.select("user_id", _day("date").alias("d")).unionByName(
         cov.select("user_id", (_day("date") - RECENT_DAYS).alias("d"))
     ).distinct()
@@ -82,11 +82,11 @@ def renewal_examples(payments: DataFrame, plans: DataFrame, listeners: DataFrame
     lo = totals.withColumn("d", F.col("d") + RECENT_DAYS).withColumnRenamed("upto", "lo")
 
     ex = (
-        cov.withColumn("d", _day("date")).withColumn("end_day", _day("enddate"))
+        spread(cov.withColumn("d", _day("date")).withColumn("end_day", _day("enddate")), "user_id", "d")
         .join(days.select("user_id", "d", "next_day", "prior"), ["user_id", "d"], "left")
-        .join(first, "user_id", "left")
         .join(hi, ["user_id", "d"], "left")
         .join(lo, ["user_id", "d"], "left")
+        .join(first, "user_id", "left")
         .withColumn("last_day", F.lit(last_day).cast("long"))
     )
     renewed = F.col("next_day").isNotNull() & (F.col("next_day") <= F.col("end_day") + GRACE_DAYS)

@@ -22,6 +22,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from encore.operators.spread import spread
+
 DEFAULT_WIDTH = 1 << 20
 
 _AGG = {"sum": F.sum, "max": F.max, "min": F.min}
@@ -50,7 +52,7 @@ class Running:
 def running_all(df: DataFrame, keys: list[str], seq: str, wanted: dict[str, Running], width: int = DEFAULT_WIDTH) -> DataFrame:
     """Add all ``wanted`` running values, by name, with one pass over the rows and one join."""
     staged = df.withColumn("_bucket", F.floor(F.col(seq) / F.lit(width)).cast("long"))
-    staged = staged.withColumns({f"_value_{out}": r.value for out, r in wanted.items()})
+    staged = spread(staged.withColumns({f"_value_{out}": r.value for out, r in wanted.items()}), *keys, "_bucket")
 
     def upto(r: Running, order: str, *by: str, current: bool) -> WindowSpec:
         column = F.col(order).desc() if r.following else F.col(order).asc()
@@ -61,6 +63,7 @@ def running_all(df: DataFrame, keys: list[str], seq: str, wanted: dict[str, Runn
         for out, r in wanted.items()
     }
     totals = staged.groupBy(*keys, "_bucket").agg(*(_AGG[r.op](f"_value_{out}").alias(f"_total_{out}") for out, r in wanted.items()))
+    totals = spread(totals, *keys)
     before = [_AGG[r.op](f"_total_{out}").over(upto(r, "_bucket", *keys, current=False)).alias(f"_before_{out}") for out, r in wanted.items()]
     joined = staged.withColumns(inside).join(totals.select(*keys, "_bucket", *before), [*keys, "_bucket"], "left")
     made = [_combine(r.op, F.col(f"_before_{out}"), F.col(f"_inside_{out}")).alias(out) for out, r in wanted.items()]

@@ -1,10 +1,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from encore.operators import dimensions, facts, loads, reports, spread
+from encore.operators import dimensions, facts, loads, renewal, reports, scan, spread
 from encore.plans import reporting, star
 from encore.sources import store
-from tests.conftest import assert_same
+from encore.sources.tables import SourceTables
+from tests.conftest import assert_same, rows_of_spark
 
 SHARE = 50_000
 
@@ -34,6 +35,19 @@ def test_a_task_gets_a_bounded_share_of_the_plays(small_shares, plays):
     assert largest_share(reports._listener_months(plays)) < 100_000 / 8
 
 
+def test_a_running_total_gets_a_bounded_share_of_the_rows(small_shares, plays):
+    totals = scan.running(plays, ["userid"], "play_id", F.col("playcount"), "sum", "upto")
+    assert largest_share(totals) < 100_000 / 8
+
+
+def test_renewal_examples_do_not_depend_on_the_shares(spark, sf, monkeypatch):
+    src = SourceTables(spark, sf)
+    tables = [src[n] for n in ("payments", "subscription_plans", "listeners", "plays")]
+    whole = rows_of_spark(renewal.renewal_examples(*tables))
+    monkeypatch.setattr(spread, "SHARE_BYTES", SHARE)
+    assert rows_of_spark(renewal.renewal_examples(*tables)) == whole
+
+
 def test_small_files_are_left_alone(plays):
     assert spread.spread(plays, "play_id") is plays
 
