@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from encore.operators.dimensions import as_date
 from encore.operators.ranking import numbered, ranked
+from encore.operators.spread import spread
 from encore.sources import store
 
 GROUPS = 16
@@ -62,10 +63,10 @@ def recommend(
     known = tracks.select("trackid", "artistid").dropDuplicates(["trackid"])
     saved = saves.where(F.col("saved_on") < day).select("userid", "trackid").dropna().distinct()
     saved = store.materialize(saved.join(known, "trackid"), "saved")
-    used = plays.where(F.col("date") < day).select("userid", "trackid").distinct().join(known, "trackid", "left_semi")
+    used = spread(plays.where(F.col("date") < day).select("userid", "trackid"), "userid", "trackid").distinct().join(known, "trackid", "left_semi")
     used = used.withColumn("liked", F.lit(False)).unionByName(saved.select("userid", "trackid", F.lit(False).alias("liked")))
     liked = likes.select("userid", "trackid", F.lit(True).alias("liked")).dropna().join(known, "trackid", "left_semi")
-    seen = used.unionByName(liked).groupBy("userid", "trackid").agg(F.min("liked").alias("only_liked"))
+    seen = spread(used.unionByName(liked), "userid", "trackid").groupBy("userid", "trackid").agg(F.min("liked").alias("only_liked"))
     seen = store.materialize(seen.join(listeners.select("userid").distinct(), "userid", "left_semi"), "seen")
     active = seen.groupBy("userid").agg(F.count_if(~F.col("only_liked")).alias("used"), F.count(F.lit(1)).alias("seen"))
     active = active.where(F.col("used") >= LEAST_TRACKS)
@@ -85,8 +86,8 @@ def recommend(
     wanted = wanted.unionByName(active.select("userid", F.lit(EVERY).alias("group_id"), "seen", F.lit(0.0).alias("weight")))
     wanted = wanted.withColumn("place", F.explode(F.sequence(F.lit(1).cast("long"), F.col("seen") + k)))
 
-    offered = wanted.join(lists, ["group_id", "place"]).groupBy("userid", "trackid")
-    offered = offered.agg(F.max(F.col("weight") * F.col("savers")).alias("score"), F.max("savers").alias("savers"))
+    offered = wanted.join(lists, ["group_id", "place"]).select("userid", "trackid", "weight", "savers")
+    offered = spread(offered, "userid", "trackid").groupBy("userid", "trackid").agg(F.max(F.col("weight") * F.col("savers")).alias("score"), F.max("savers").alias("savers"))
     offered = offered.join(seen, ["userid", "trackid"], "left_anti")
     best = Window.partitionBy("userid").orderBy(F.desc("score"), F.desc("savers"), "trackid")
-    return offered.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("userid", "rank", "trackid")
+    return spread(offered, "userid").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("userid", "rank", "trackid")

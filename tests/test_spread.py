@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from encore.operators import dimensions, facts, loads, renewal, reports, scan, spread
+from encore.operators import dimensions, facts, loads, recommendations, renewal, reports, scan, spread
 from encore.plans import reporting, star
 from encore.sources import store
 from encore.sources.tables import SourceTables
@@ -40,6 +40,12 @@ def test_a_running_total_gets_a_bounded_share_of_the_rows(small_shares, plays):
     assert largest_share(totals) < 100_000 / 8
 
 
+def test_recommendations_are_ranked_in_bounded_shares(spark, sf, small_shares):
+    src = SourceTables(spark, sf)
+    best = recommendations.recommend(*(src[n] for n in ("saved_tracks", "plays", "track_likes", "tracks", "listeners")))
+    assert best.groupBy(F.spark_partition_id()).count().count() >= spark.sparkContext.defaultParallelism
+
+
 def test_renewal_examples_do_not_depend_on_the_shares(spark, sf, monkeypatch):
     src = SourceTables(spark, sf)
     tables = [src[n] for n in ("payments", "subscription_plans", "listeners", "plays")]
